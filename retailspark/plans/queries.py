@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailspark.operators import approx as A
+from retailspark.operators import cohorts as K
 from retailspark.operators import customers as C
+from retailspark.operators import graph as G
+from retailspark.operators import orders as O
+from retailspark.operators import quality as DQ
 from retailspark.operators import sales as S
 from retailspark.operators import tax as X
+from retailspark.plans import jobs as J
 from retailspark.plans import reports as R
 from retailspark.sources.tables import Tables, load_tables
 
@@ -209,3 +215,125 @@ def country_tax_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def provinces_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir, "provinces", "tax_rates", "countries")
     return X.provinces_per_country(t.provinces, t.tax_rates, t.countries)
+
+
+# --- order feed ------------------------------------------------------------------
+
+
+def _orders(spark: SparkSession, base_dir: str):
+    return _tables(spark, base_dir, "sales_orders").sales_orders
+
+
+def dedupe_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.dedupe_orders(_orders(spark, base_dir))
+
+
+def current_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.current_orders(_orders(spark, base_dir))
+
+
+def order_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.revision_changes(_orders(spark, base_dir))
+
+
+def validate_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir, "sales_orders", "accounts", "territories")
+    return O.quarantined_orders(t.sales_orders, t.accounts, t.territories)
+
+
+def customer_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.customer_sales(O.current_orders(_orders(spark, base_dir)))
+
+
+def monthly_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return S.monthly_sales(O.current_orders(t.sales_orders), t.territories)
+
+
+def late_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.late_orders(_orders(spark, base_dir))
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DQ.referential_integrity(load_tables(spark, base_dir))
+
+
+def contact_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir, "accounts", "account_contacts", "contacts")
+    return DQ.contact_quality(t.accounts, t.account_contacts, t.contacts)
+
+
+# --- cohorts and scores ------------------------------------------------------------
+
+
+def first_order_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.first_order_cohorts(_orders(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.cohort_retention(_orders(spark, base_dir))
+
+
+def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.rfm_scores(_orders(spark, base_dir))
+
+
+def monthly_active_customer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.monthly_active_counts(_orders(spark, base_dir))
+
+
+# --- linked records ----------------------------------------------------------------
+
+
+def shared_address_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.households(_tables(spark, base_dir, "account_addresses").account_addresses)
+
+
+def duplicate_contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.duplicate_contacts(_tables(spark, base_dir, "contacts").contacts)
+
+
+# --- approximate and sampled figures -------------------------------------------------
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return A.approx_monthly_distinct_customers(t.sales_orders, t.territories)
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return A.approx_order_value_quantiles(t.sales_orders, t.territories)
+
+
+def approx_top_customers_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_top_customers_by_orders(_orders(spark, base_dir))
+
+
+def sampled_monthly_sales_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return A.sampled_monthly_sales_estimate(t.sales_orders, t.territories)
+
+
+# --- jobs that write ---------------------------------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.load_raw_tables(spark, base_dir)
+
+
+def report_suite_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.report_suite_run(spark, base_dir)
+
+
+def monthly_sales_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    out_dir = J.default_output(spark, "monthly_sales_export", base_dir)
+    return J.export_monthly_sales(spark, _sales_tables(spark, base_dir), out_dir)
+
+
+def merge_order_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    state_dir = J.default_output(spark, "order_batches", base_dir)
+    return J.merge_order_batches(spark, _tables(spark, base_dir, "sales_orders"), state_dir)

@@ -59,9 +59,25 @@ SCHEMAS: dict[str, str] = {
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
+# Column types used by the declared schemas.
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(19,4)": T.DecimalType(19, 4),
+    "decimal(10,4)": T.DecimalType(10, 4),
+}
+
+
 def struct_of(name: str) -> T.StructType:
-    """The declared schema of a table as a ``StructType``."""
-    return T._parse_datatype_string(SCHEMAS[name])
+    """The declared schema of a table as a ``StructType`` (all fields nullable)."""
+    fields = []
+    for column in SCHEMAS[name].split(", "):
+        field_name, type_name = column.split(" ")
+        fields.append(T.StructField(field_name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 def table_path(base_dir: str, name: str) -> str:
