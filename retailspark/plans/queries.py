@@ -12,6 +12,7 @@ from retailspark.operators import approx as A
 from retailspark.operators import cohorts as K
 from retailspark.operators import customers as C
 from retailspark.operators import graph as G
+from retailspark.operators import models as M
 from retailspark.operators import orders as O
 from retailspark.operators import quality as DQ
 from retailspark.operators import sales as S
@@ -285,6 +286,28 @@ def monthly_active_customer_counts(spark: SparkSession, base_dir: str) -> DataFr
     return K.monthly_active_counts(_orders(spark, base_dir))
 
 
+# --- models ------------------------------------------------------------------------
+
+
+def rfm_kmeans_segments(spark: SparkSession, base_dir: str, k: int = M.SEGMENTS) -> DataFrame:
+    return M.rfm_kmeans_segments(_orders(spark, base_dir), k)
+
+
+def churn_propensity(spark: SparkSession, base_dir: str, days: int = M.HORIZON_DAYS) -> DataFrame:
+    t = _tables(spark, base_dir, "accounts", "sales_orders", "account_addresses", "addresses", "provinces")
+    return M.churn_propensity(t.accounts, t.sales_orders, t.account_addresses, t.addresses, t.provinces, days)
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str, days: int = M.HORIZON_DAYS) -> DataFrame:
+    t = _tables(spark, base_dir, "sales_orders", "accounts")
+    return M.customer_value_forecast(t.accounts, t.sales_orders, days)
+
+
+def monthly_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = M.FORECAST_MONTHS) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return M.monthly_sales_forecast(t.sales_orders, t.territories, horizon)
+
+
 # --- linked records ----------------------------------------------------------------
 
 
