@@ -123,3 +123,25 @@ def late_orders(orders: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(month_end("order_ts").alias("month"))
         .agg(F.count(F.lit(1)).alias("late_rows"), F.max(lag_days).cast("bigint").alias("max_lag_days"))
     )
+
+
+def amount_consistency(orders: DataFrame) -> DataFrame:
+    """Per order month: rows whose four amounts are all present (checked),
+    rows with a missing amount (unchecked), checked rows whose ``total_due``
+    differs from ``subtotal + tax_amt + freight``, and the largest absolute
+    difference (NULL when none differ).  Exact decimal arithmetic."""
+    parts = ("subtotal", "tax_amt", "freight", "total_due")
+    complete = F.lit(True)
+    for c in parts:
+        complete = complete & F.col(c).isNotNull()
+    difference = F.abs(F.col("total_due") - (F.col("subtotal") + F.col("tax_amt") + F.col("freight")))
+    return (
+        orders.select(month_end("order_ts").alias("month"), complete.alias("_complete"), difference.alias("_diff"))
+        .groupBy("month")
+        .agg(
+            F.count(F.when(F.col("_complete"), 1)).alias("checked_rows"),
+            F.count(F.when(~F.col("_complete"), 1)).alias("unchecked_rows"),
+            F.count(F.when(F.col("_diff") != 0, 1)).alias("mismatched_rows"),
+            F.max(F.when(F.col("_diff") != 0, F.col("_diff"))).alias("max_abs_difference"),
+        )
+    )

@@ -208,3 +208,45 @@ def orders_without_territory(orders: DataFrame, territories: DataFrame) -> DataF
             F.sum("total_due").cast("decimal(38,4)").alias("total_due"),
         )
     )
+
+
+# Order status codes by group: 1-4 in progress, 5 shipped, 6 cancelled.
+STATUS_GROUPS = {"in progress": (1, 2, 3, 4), "shipped": (5,), "cancelled": (6,)}
+
+
+def status_group(status: str = "status"):
+    """The group of an order status code; NULL for NULL or unknown codes."""
+    expr = None
+    for label, codes in STATUS_GROUPS.items():
+        test = F.col(status).isin(*codes)
+        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
+    return expr
+
+
+def status_monthly(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per month end, country and status group: order rows, exact distinct
+    orders and the whole-number total due, so cancellations sit next to the
+    monthly sales figures."""
+    return (
+        orders_with_region(orders, territories)
+        .groupBy(month_end("order_ts").alias("month"), "country_code", status_group().alias("status_group"))
+        .agg(
+            F.count(F.lit(1)).alias("order_rows"),
+            F.count_distinct("order_id").alias("order_count"),
+            whole_amount("total_due").alias("total_with_tax"),
+        )
+    )
+
+
+def channel_monthly(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per month end, country and channel (``online_order``): exact distinct
+    orders and customers, and the whole-number total due."""
+    return (
+        orders_with_region(orders, territories)
+        .groupBy(month_end("order_ts").alias("month"), "country_code", "online_order")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            whole_amount("total_due").alias("total_with_tax"),
+        )
+    )

@@ -195,6 +195,16 @@ def yearly_country_sales_growth(spark: SparkSession, base_dir: str) -> DataFrame
     return S.yearly_country_growth(t.sales_orders, t.territories)
 
 
+def order_status_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return S.status_monthly(t.sales_orders, t.territories)
+
+
+def online_channel_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return S.channel_monthly(t.sales_orders, t.territories)
+
+
 def orders_without_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _sales_tables(spark, base_dir)
     return S.orders_without_territory(t.sales_orders, t.territories)
@@ -251,6 +261,10 @@ def monthly_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.monthly_sales(O.current_orders(t.sales_orders), t.territories)
 
 
+def order_amount_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.amount_consistency(_orders(spark, base_dir))
+
+
 def late_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.late_orders(_orders(spark, base_dir))
 
