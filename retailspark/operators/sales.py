@@ -250,3 +250,45 @@ def channel_monthly(orders: DataFrame, territories: DataFrame) -> DataFrame:
             whole_amount("total_due").alias("total_with_tax"),
         )
     )
+
+
+def salesperson_territory_coverage(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per month, territory and salesperson (NULL: orders without one):
+    distinct orders, whole total due, the share of the territory's monthly
+    total (a 0-1 fraction of the exact sums), and how many territories the
+    salesperson sold in over the whole feed.
+
+    Both windows run on the month x territory x salesperson aggregate; the
+    territory count collects at most one id per territory.
+    """
+    monthly = (
+        orders.groupBy(month_end("order_ts").alias("month"), "territory_id", "salesperson_id")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.sum("total_due").alias("_total"),
+        )
+    )
+    in_territory = Window.partitionBy("month", "territory_id")
+    per_salesperson = Window.partitionBy("salesperson_id")
+    regions = territories.select("territory_id", "country_code", F.col("territory_name").alias("region"))
+    return (
+        monthly.select(
+            "*",
+            F.sum("_total").over(in_territory).alias("_territory_total"),
+            F.size(F.collect_set("territory_id").over(per_salesperson)).alias("territories_served"),
+        )
+        .join(regions, "territory_id", "left")
+        .select(
+            "month",
+            "territory_id",
+            "country_code",
+            "region",
+            "salesperson_id",
+            "order_count",
+            F.round("_total", 0).cast("bigint").alias("total_with_tax"),
+            (F.col("_total").cast("double") / F.nullif(F.col("_territory_total").cast("double"), F.lit(0.0))).alias(
+                "territory_share"
+            ),
+            F.col("territories_served").cast("bigint").alias("territories_served"),
+        )
+    )

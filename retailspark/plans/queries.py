@@ -185,6 +185,11 @@ def salesperson_monthly_performance(spark: SparkSession, base_dir: str) -> DataF
     return S.salesperson_monthly(_tables(spark, base_dir, "sales_orders").sales_orders)
 
 
+def salesperson_territory_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return S.salesperson_territory_coverage(t.sales_orders, t.territories)
+
+
 def territory_group_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _sales_tables(spark, base_dir)
     return S.territory_group_monthly(t.sales_orders, t.territories)
