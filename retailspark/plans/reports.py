@@ -15,6 +15,7 @@ from retailspark.functions.columns import ACTIVE, address_number, address_street
 from retailspark.operators import customers as C
 from retailspark.operators import sales as S
 from retailspark.operators import tax as X
+from retailspark.session import ensure_checkpoint_dir
 from retailspark.sources.tables import Tables
 
 _TOP_CUSTOMER_COLUMNS = (
@@ -76,19 +77,36 @@ def _by_total_desc():
     return (F.col("total_with_tax").desc_nulls_last(), F.col("customer_id").asc())
 
 
+def _with_latest_address(t: Tables, top: DataFrame) -> DataFrame:
+    """``top`` with each row's latest address (NULL columns without one).
+
+    ``top`` is a top-k result of at most k rows.  It is written once to the
+    checkpoint folder, so the ranking runs once although its rows are used
+    twice; its ids (at most k) are broadcast into a semi-join of the address
+    links, and the address lookup and newest-address window then run only
+    over the kept customers instead of every customer.  The latest address is
+    unique per customer, so the left join neither drops nor repeats rows.
+    """
+    ensure_checkpoint_dir(top.sparkSession)
+    top = top.checkpoint()
+    kept = F.broadcast(top.select("customer_id").distinct())
+    links = t.account_addresses.join(kept, "customer_id", "left_semi")
+    address = C.latest_address(links, t.addresses, t.provinces, t.countries).drop("address_id")
+    return top.join(address, "customer_id", "left")
+
+
 def top_customers(t: Tables, n: int = 200) -> DataFrame:
     """The ``n`` individual customers with the highest lifetime total.
 
     Customers without orders or without an address stay, with NULL figures.
     """
-    return (
+    top = (
         _profile(t, C.INDIVIDUAL)
-        .join(_latest_address(t), "customer_id", "left")
         .join(C.customer_sales(t.sales_orders), "customer_id", "left")
         .orderBy(*_by_total_desc())
         .limit(n)
-        .select(*_TOP_CUSTOMER_COLUMNS)
     )
+    return _with_latest_address(t, top).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
 
 
 def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) -> DataFrame:
@@ -97,26 +115,22 @@ def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) ->
     lapsed = C.customer_sales(t.sales_orders).where(
         C.lapsed_filter("last_order_ts", C.as_of_value(t.sales_orders), days)
     )
-    return (
-        _profile(t, None)
-        .join(lapsed, "customer_id")
-        .join(_latest_address(t), "customer_id", "left")
-        .orderBy(*_by_total_desc())
-        .limit(n)
-        .select(*_LAPSED_COLUMNS)
-    )
+    top = _profile(t, None).join(lapsed, "customer_id").orderBy(*_by_total_desc()).limit(n)
+    return _with_latest_address(t, top).orderBy(*_by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
 
 
 def customer_activity(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 500) -> DataFrame:
     """Individual customers labelled Active or Inactive; the ``n`` highest ids."""
-    return (
+    newest_first = F.col("customer_id").desc()
+    top = (
         _profile(t, C.INDIVIDUAL)
-        .join(_latest_address(t), "customer_id", "left")
         .join(C.customer_sales(t.sales_orders), "customer_id", "left")
         .withColumn("customer_status", C.active_label(C.as_of_value(t.sales_orders), days))
-        .orderBy(F.col("customer_id").desc())
+        .orderBy(newest_first)
         .limit(n)
-        .select(*_LAPSED_COLUMNS, "customer_status")
+    )
+    return (
+        _with_latest_address(t, top).orderBy(newest_first).limit(n).select(*_LAPSED_COLUMNS, "customer_status")
     )
 
 
