@@ -77,20 +77,24 @@ def _by_total_desc():
     return (F.col("total_with_tax").desc_nulls_last(), F.col("customer_id").asc())
 
 
-def _with_latest_address(t: Tables, top: DataFrame) -> DataFrame:
+def _kept(top: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A top-k result (at most k rows) written once to the checkpoint folder,
+    so the ranking runs once although its rows are used more than once, and
+    its ids as a broadcast table (at most k rows)."""
+    ensure_checkpoint_dir(top.sparkSession)
+    top = top.checkpoint()
+    return top, F.broadcast(top.select("customer_id").distinct())
+
+
+def _with_latest_address(t: Tables, top: DataFrame, ids: DataFrame) -> DataFrame:
     """``top`` with each row's latest address (NULL columns without one).
 
-    ``top`` is a top-k result of at most k rows.  It is written once to the
-    checkpoint folder, so the ranking runs once although its rows are used
-    twice; its ids (at most k) are broadcast into a semi-join of the address
-    links, and the address lookup and newest-address window then run only
-    over the kept customers instead of every customer.  The latest address is
-    unique per customer, so the left join neither drops nor repeats rows.
+    The kept ``ids`` semi-join the address links first, so the address
+    lookup and newest-address window run only over the kept customers instead
+    of every customer.  The latest address is unique per customer, so the
+    left join neither drops nor repeats rows.
     """
-    ensure_checkpoint_dir(top.sparkSession)
-    top = top.checkpoint()
-    kept = F.broadcast(top.select("customer_id").distinct())
-    links = t.account_addresses.join(kept, "customer_id", "left_semi")
+    links = t.account_addresses.join(ids, "customer_id", "left_semi")
     address = C.latest_address(links, t.addresses, t.provinces, t.countries).drop("address_id")
     return top.join(address, "customer_id", "left")
 
@@ -99,14 +103,15 @@ def top_customers(t: Tables, n: int = 200) -> DataFrame:
     """The ``n`` individual customers with the highest lifetime total.
 
     Customers without orders or without an address stay, with NULL figures.
+    The ranking comes first; addresses are looked up for the kept rows only.
     """
-    top = (
+    top, ids = _kept(
         _profile(t, C.INDIVIDUAL)
         .join(C.customer_sales(t.sales_orders), "customer_id", "left")
         .orderBy(*_by_total_desc())
         .limit(n)
     )
-    return _with_latest_address(t, top).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
+    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
 
 
 def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) -> DataFrame:
@@ -115,22 +120,30 @@ def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) ->
     lapsed = C.customer_sales(t.sales_orders).where(
         C.lapsed_filter("last_order_ts", C.as_of_value(t.sales_orders), days)
     )
-    top = _profile(t, None).join(lapsed, "customer_id").orderBy(*_by_total_desc()).limit(n)
-    return _with_latest_address(t, top).orderBy(*_by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
+    top, ids = _kept(_profile(t, None).join(lapsed, "customer_id").orderBy(*_by_total_desc()).limit(n))
+    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
 
 
 def customer_activity(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 500) -> DataFrame:
-    """Individual customers labelled Active or Inactive; the ``n`` highest ids."""
+    """Individual customers labelled Active or Inactive; the ``n`` highest ids.
+
+    The cut depends on ids only, so it is taken on the profiles first; the
+    order feed is then semi-joined with the kept ids (at most ``n``) before
+    the per-customer sales are aggregated and shuffled, and addresses are
+    looked up for the kept customers only.  ``as_of`` still covers the whole
+    feed.
+    """
     newest_first = F.col("customer_id").desc()
-    top = (
-        _profile(t, C.INDIVIDUAL)
-        .join(C.customer_sales(t.sales_orders), "customer_id", "left")
-        .withColumn("customer_status", C.active_label(C.as_of_value(t.sales_orders), days))
-        .orderBy(newest_first)
-        .limit(n)
+    top, ids = _kept(_profile(t, C.INDIVIDUAL).orderBy(newest_first).limit(n))
+    sales = C.customer_sales(t.sales_orders.join(ids, "customer_id", "left_semi"))
+    labelled = top.join(sales, "customer_id", "left").withColumn(
+        "customer_status", C.active_label(C.as_of_value(t.sales_orders), days)
     )
     return (
-        _with_latest_address(t, top).orderBy(newest_first).limit(n).select(*_LAPSED_COLUMNS, "customer_status")
+        _with_latest_address(t, labelled, ids)
+        .orderBy(newest_first)
+        .limit(n)
+        .select(*_LAPSED_COLUMNS, "customer_status")
     )
 
 
