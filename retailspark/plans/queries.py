@@ -322,6 +322,16 @@ def customer_value_forecast(spark: SparkSession, base_dir: str, days: int = M.HO
     return M.customer_value_forecast(t.accounts, t.sales_orders, days)
 
 
+def churn_backtest(spark: SparkSession, base_dir: str, days: int = M.HORIZON_DAYS) -> DataFrame:
+    t = _tables(spark, base_dir, "accounts", "sales_orders", "account_addresses", "addresses", "provinces")
+    return M.churn_backtest(t.accounts, t.sales_orders, t.account_addresses, t.addresses, t.provinces, days)
+
+
+def customer_value_backtest(spark: SparkSession, base_dir: str, days: int = M.HORIZON_DAYS) -> DataFrame:
+    t = _tables(spark, base_dir, "sales_orders", "accounts")
+    return M.customer_value_backtest(t.accounts, t.sales_orders, days)
+
+
 def monthly_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = M.FORECAST_MONTHS) -> DataFrame:
     t = _sales_tables(spark, base_dir)
     return M.monthly_sales_forecast(t.sales_orders, t.territories, horizon)
