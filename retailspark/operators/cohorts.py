@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailspark.functions.columns import days_after, month_end
 from retailspark.operators.customers import customer_sales
 from retailspark.operators.ranking import equal_groups, with_global_position
+from retailspark.session import ensure_checkpoint_dir
 
 SCORE_GROUPS = 5
 
@@ -78,8 +79,13 @@ def rfm_scores(orders: DataFrame, groups: int = SCORE_GROUPS) -> DataFrame:
     distributed range sort, never a single-partition window.
     """
     as_of = orders.agg(F.max("order_ts")).scalar()
-    sales = customer_sales(orders.where(F.col("customer_id").isNotNull())).withColumn(
-        "recency_days", F.timestamp_diff("DAY", F.col("last_order_ts"), as_of).cast("bigint")
+    ensure_checkpoint_dir(orders.sparkSession)
+    # One row per customer, written once: the count and the first ranking
+    # both read it instead of aggregating the feed twice.
+    sales = (
+        customer_sales(orders.where(F.col("customer_id").isNotNull()))
+        .withColumn("recency_days", F.timestamp_diff("DAY", F.col("last_order_ts"), as_of).cast("bigint"))
+        .checkpoint()
     )
     customer = F.col("customer_id").asc()
     orders_by_score = {
