@@ -105,13 +105,20 @@ def top_customers(t: Tables, n: int = 200) -> DataFrame:
     Customers without orders or without an address stay, with NULL figures.
     The ranking comes first; addresses are looked up for the kept rows only.
     """
-    top, ids = _kept(
+    top, ids = _kept(rank_top_customers(t, n))
+    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
+
+
+def rank_top_customers(t: Tables, n: int = 200) -> DataFrame:
+    """The ranking step of ``top_customers``: the ``n`` individual customers
+    with the highest lifetime total, with profile and sales, before the
+    address lookup."""
+    return (
         _profile(t, C.INDIVIDUAL)
         .join(C.customer_sales(t.sales_orders), "customer_id", "left")
         .orderBy(*_by_total_desc())
         .limit(n)
     )
-    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
 
 
 def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) -> DataFrame:

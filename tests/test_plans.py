@@ -9,6 +9,8 @@ import io
 import pytest
 
 from retailspark.plans import queries as Q
+from retailspark.plans import reports as R
+from retailspark.sources.tables import load_tables
 from tests.conftest import data_root
 
 # Queries that write tables or run iterative jobs when called; their plans are
@@ -72,10 +74,17 @@ def test_top_k_reports_avoid_a_full_sort(spark, base, name):
 
 
 def test_type_filter_reaches_the_scan(spark, base):
-    plan = plan_of(Q.top_customers(spark, base))
+    # The accounts scan sits in the ranking step; the report reads its checkpoint.
+    plan = plan_of(R.rank_top_customers(load_tables(spark, base), 200))
     assert "PushedFilters: [IsNotNull(customer_type), EqualTo(customer_type,I)" in plan
 
 
+def test_top_customer_addresses_are_looked_up_for_kept_ids_only(spark, base):
+    plan = plan_of(Q.top_customers(spark, base))
+    assert "LeftSemi" in plan
+    assert "Scan ExistingRDD" in plan
+
+
 def test_monthly_scan_reads_only_needed_columns(spark, base):
     plan = plan_of(Q.monthly_sales_report(spark, base))
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_ts:timestamp_ntz,territory_id:bigint," in plan
