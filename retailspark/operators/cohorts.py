@@ -42,9 +42,12 @@ def customer_months(orders: DataFrame) -> DataFrame:
 
 def first_order_cohorts(orders: DataFrame) -> DataFrame:
     """Customers per month of their first order, and their spend in that month."""
+    return _cohorts_of(customer_months(orders))
+
+
+def _cohorts_of(months: DataFrame) -> DataFrame:
     return (
-        customer_months(orders)
-        .where(F.col("month") == F.col("cohort_month"))
+        months.where(F.col("month") == F.col("cohort_month"))
         .groupBy("cohort_month")
         .agg(
             F.count(F.lit(1)).alias("customers"),
@@ -57,7 +60,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each cohort and later month, how many of its customers ordered."""
     months = customer_months(orders)
     since = (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
-    sizes = first_order_cohorts(orders).select("cohort_month", F.col("customers").alias("_cohort_size"))
+    sizes = _cohorts_of(months).select("cohort_month", F.col("customers").alias("_cohort_size"))
     return (
         months.groupBy("cohort_month", since.alias("months_since"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
@@ -114,8 +117,14 @@ def monthly_active_counts(orders: DataFrame, days: int = 365) -> DataFrame:
     changes per month, and summed with a running total over the months.
     """
     rows = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_ts")
-    spans = rows.groupBy("customer_id", _month_index(F.col("order_ts")).alias("start")).agg(
-        (F.max(_month_index(days_after("order_ts", days))) - 1).alias("end")
+    ensure_checkpoint_dir(orders.sparkSession)
+    # At most one row per customer and month, written once: the intervals,
+    # the first months and the month bounds all read it, so the feed is
+    # scanned a single time.
+    spans = (
+        rows.groupBy("customer_id", _month_index(F.col("order_ts")).alias("start"))
+        .agg((F.max(_month_index(days_after("order_ts", days))) - 1).alias("end"))
+        .checkpoint()
     )
     per_customer = Window.partitionBy("customer_id").orderBy("start")
     reach_before = F.max("end").over(per_customer.rowsBetween(Window.unboundedPreceding, -1))
@@ -136,9 +145,7 @@ def monthly_active_counts(orders: DataFrame, days: int = 365) -> DataFrame:
         .groupBy("m")
         .agg(F.sum("d_active").alias("d_active"), F.sum("d_seen").alias("d_seen"))
     )
-    bounds = rows.agg(
-        F.min(_month_index(F.col("order_ts"))).alias("first"), F.max(_month_index(F.col("order_ts"))).alias("last")
-    )
+    bounds = spans.agg(F.min("start").alias("first"), F.max("start").alias("last"))
     months = bounds.select(F.explode(F.sequence("first", "last")).alias("m"))
     # One row per calendar month: this window's single partition is bounded by
     # the time span, not by the number of orders or customers.
