@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm import bpe, near_duplicates, secrets, shards, vectors
+from retailspark.llm import bpe, decontaminate, near_duplicates, quality, secrets, shards, toxicity, vectors
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,32 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return vectors.near_duplicate_vectors(_table(spark, base_dir, "embeddings"), min_cosine=0.98)
+
+
+def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.CumulativeLink:
+    # Grade 0 is junk, 1 readable but toxic, 2 clean.
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    return quality.fit_quality(docs, labels, grade, grades=3)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected grade per document and whether it is more likely readable than junk."""
+    docs = _table(spark, base_dir, "documents")
+    graded = quality.quality_grades(docs, _quality_model(docs, _table(spark, base_dir, "labels")))
+    readable = F.col("tails")[0]
+    return graded.select("doc_id", "expected_grade", readable.alias("p_readable"), (readable >= 0.5).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity per document; a quarter of the ids is held out from learning."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    weights = toxicity.fit_toxicity(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.toxicity_scores(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or paraphrased."""
+    return decontaminate.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
