@@ -24,9 +24,12 @@ from retailspark.llm.batches import record_batch
 from retailspark.llm.words import codes, split_words
 
 BITS = 18
-WINDOW, STEP = 32, 16
+# Windows of two steps, each sharing a step with the next.
+STEP = 16
+WINDOW = 2 * STEP
+_AT_ONCE = 4096 * STEP
 RANK, EXTRA, ROUNDS = 64, 8, 2
-MIN_COSINE = 0.5
+MIN_COSINE, MIN_REACH = 0.5, 0.4
 MIN_SHARE, MIN_SHARE_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 3
 # Items are searched for in groups of at most so many; each group reads the documents once.
 GROUP_ITEMS = 10_000
@@ -116,11 +119,11 @@ class Item:
     def share_in(self, region: list[int]) -> float:
         """The share of the item found in order, or 0 if it is no leak."""
         share = common_subsequence(self.masks, len(self.words), region) / len(self.words)
-        if share >= MIN_SHARE:
-            return share
+        if share >= MIN_SHARE or share < MIN_SHARE_WITH_ANSWER:
+            return share if share >= MIN_SHARE else 0.0
         answer = self.words[-ANSWER_WORDS:]
         there = any(region[i : i + len(answer)] == answer for i in range(len(region)))
-        return share if share >= MIN_SHARE_WITH_ANSWER and there else 0.0
+        return share if there else 0.0
 
 
 class Search:
@@ -131,12 +134,12 @@ class Search:
         self.slot = np.full(1 << BITS, len(used), np.int32)
         self.slot[used] = np.arange(len(used))
         self.loads = np.vstack([space * weights[used, None], np.zeros(space.shape[1])]).astype(np.float32)
-        self.mass = np.append(weights[used] ** 2, 0)
         slots = [self.slot[_terms(np.array(i.words, np.uint64))] for i in items]
         latent = np.array([self.loads[s].sum(axis=0) for s in slots])
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-        # A window that holds its share of an item has at least so much weight in known terms.
-        self.least_mass = min(self.mass[s].sum() * min(1, WINDOW / len(s)) for s in slots) * MIN_COSINE**2
+        lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
+        self.latent = latent / lengths[:, None]
+        # How far a window must reach in an item's direction to hold its share of the item.
+        self.least_reach = MIN_REACH * lengths * [min(1, WINDOW / len(s)) for s in slots]
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
         """``{item number: (cosine, share)}`` for the items found in a text."""
@@ -144,18 +147,18 @@ class Search:
         if not len(words):
             return {}
         slots = self.slot[_terms(words)]
-        starts = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-        ends = np.minimum(starts + WINDOW, len(words))
-        mass = np.append(0, np.cumsum(self.mass[slots]))
-        near = np.flatnonzero(mass[ends] - mass[starts] >= self.least_mass)
-        if not len(near):
-            return {}
-        latent = np.array([self.loads[slots[starts[i] : ends[i]]].sum(axis=0) for i in near])
-        cosines = latent @ self.latent.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        parts = []
+        for at in range(0, len(slots), _AT_ONCE):
+            loads = self.loads[slots[at : at + _AT_ONCE]]
+            parts.append(np.add.reduceat(loads, np.arange(0, len(loads), STEP)))
+        steps = np.concatenate(parts)
+        latent = steps[:-1] + steps[1:] if len(steps) > 1 else steps
+        reach = latent @ self.latent.T
+        cosines = reach / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
         found: dict[int, tuple[float, float]] = {}
-        for window, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
+        for window, item in zip(*np.nonzero((cosines >= MIN_COSINE) & (reach >= self.least_reach))):
             length = len(self.items[item].words)
-            start = starts[near[window]]
+            start = window * STEP
             region = words[max(0, start - length) : start + WINDOW + length].tolist()
             share = self.items[item].share_in(region)
             if share:
