@@ -193,6 +193,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return result.withColumnRenamed("id", id_col)
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item."""
+    keyed = docs.withColumn("_key", F.concat_ws(":", "doc_id", F.md5("text")))
+    leaked = find_leaks(keyed, benchmark, id_col="_key").select("_key").distinct()
+    return keyed.join(leaked, "_key", "left_anti").select(docs.columns)
+
+
 def _finder(sent):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = sent.value

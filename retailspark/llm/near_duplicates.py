@@ -164,7 +164,8 @@ def _comparer(percent: int):
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id_col, n_shingles, component_id, kept)`` for every row of ``docs``.
+    """``(id_col, n_shingles, component_id, kept, text_key)`` for every row of
+    ``docs``; ``text_key`` is the MD5 of the text.
 
     Documents are linked when 100 x intersection >= ``percent`` x union of
     their ``words``-word shingle sets; ``component_id`` is the smallest id that
@@ -222,12 +223,33 @@ def near_duplicate_groups(
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     ids = labelled.join(least, "component").select("node", "component_id")
     return (
-        sketched.select("id", "n_shingles", "node")
+        sketched.select("id", "n_shingles", "node", "text_key")
         .join(ids, "node", "left")
         .select(
             F.col("id").alias(id_col),
             "n_shingles",
             F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+            "text_key",
+        )
+        .select(
+            id_col,
+            "n_shingles",
+            "component_id",
+            F.col(id_col).eqNullSafe(F.col("component_id")).alias("kept"),
+            "text_key",
         )
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
     )
+
+
+def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near duplicates: of each group of ``near_duplicate_groups``
+    the row with the smallest ``doc_id`` stays, and of repeated rows one.
+
+    Rows without words stay.  In a group where every id is NULL, all different
+    texts stay.
+    """
+    keyed = docs.withColumn("_key", F.md5("text"))
+    groups = near_duplicate_groups(docs, words, percent)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_other")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_other"))
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_key"]).select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm import bpe, decontaminate, near_duplicates, quality, secrets, shards, toxicity, vectors
+from retailspark.llm import bpe, decontaminate, near_duplicates, quality, repeats, secrets, shards, toxicity, vectors
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -69,7 +69,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
-    return near_duplicates.near_duplicate_groups(_table(spark, base_dir, "documents"), words=4, percent=80)
+    return near_duplicates.near_duplicate_groups(_table(spark, base_dir, "documents"), words=4, percent=80).drop("text_key")
 
 
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return vectors.near_duplicate_vectors(_table(spark, base_dir, "embeddings"), min_cosine=0.98)
 
 
-def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.CumulativeLink:
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.CumulativeLink:
+    """A model of three grades from 0/1 ratings of quality and toxicity."""
     # Grade 0 is junk, 1 readable but toxic, 2 clean.
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
     return quality.fit_quality(docs, labels, grade, grades=3)
@@ -86,7 +87,7 @@ def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.CumulativeLink
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected grade per document and whether it is more likely readable than junk."""
     docs = _table(spark, base_dir, "documents")
-    graded = quality.quality_grades(docs, _quality_model(docs, _table(spark, base_dir, "labels")))
+    graded = quality.quality_grades(docs, quality_model(docs, _table(spark, base_dir, "labels")))
     readable = F.col("tails")[0]
     return graded.select("doc_id", "expected_grade", readable.alias("p_readable"), (readable >= 0.5).alias("kept"))
 
@@ -104,3 +105,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, exact or paraphrased."""
     return decontaminate.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document without passages of 400 bytes that occur twice."""
+    return repeats.remove_repeats(_table(spark, base_dir, "documents")).drop("kept")

@@ -56,21 +56,21 @@ def rows():
 @pytest.mark.parametrize(("words", "percent"), [(4, 80), (5, 80)])
 def test_matches_brute_force(spark, rows, words, percent):
     docs = spark.createDataFrame([(d, t, "u", 1) for d, t in rows], "doc_id long, text string, node string, component long")
-    found = N.near_duplicate_groups(docs, words, percent)
+    found = N.near_duplicate_groups(docs, words, percent).drop("text_key")
     assert sorted(map(tuple, found.collect())) == _brute_force(rows, words, percent)
 
 
 def test_small_blocks_lose_no_link(spark, rows, monkeypatch):
     monkeypatch.setattr(N, "BLOCK_MEMBERS", 3)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(map(tuple, N.near_duplicate_groups(docs, 4).collect())) == _brute_force(rows, 4, 80)
+    assert sorted(map(tuple, N.near_duplicate_groups(docs, 4).drop("text_key").collect())) == _brute_force(rows, 4, 80)
 
 
 def test_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert N.near_duplicate_groups(empty).collect() == []
     odd = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
-    found = sorted(map(tuple, N.near_duplicate_groups(odd).collect()), key=str)
+    found = sorted(map(tuple, N.near_duplicate_groups(odd).drop("text_key").collect()), key=str)
     assert found == sorted([(None, 1, 4, False)] * 2 + [(4, 1, 4, True)] * 2 + [(None, 0, None, True)], key=str)
 
 
