@@ -229,10 +229,13 @@ def split_address(addresses: DataFrame) -> DataFrame:
 
 
 def customers_without_orders(accounts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Accounts whose id matches no order row (an anti-join; NULL ids match nothing)."""
-    return accounts.join(
-        orders.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_anti"
-    ).select("customer_id", "account_number", "customer_type", "territory_id")
+    """Accounts whose id matches no order row (an anti-join; NULL ids match nothing).
+
+    The feed's ids are made distinct first, so a customer with very many orders
+    crosses the shuffle once per task.
+    """
+    ids = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return accounts.join(ids, "customer_id", "left_anti").select("customer_id", "account_number", "customer_type", "territory_id")
 
 
 def customers_without_address(

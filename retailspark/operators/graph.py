@@ -104,7 +104,7 @@ def households(account_addresses: DataFrame) -> DataFrame:
 
 def normalized_email(email: str = "email"):
     """Email trimmed of white space at both ends and lower-cased; NULL when empty."""
-    trimmed = F.lower(F.regexp_replace(F.col(email), r"^\s+|\s+$", ""))
+    trimmed = F.lower(F.regexp_replace(F.col(email), r"(?U)^\s+|\s+$", ""))
     return F.when(trimmed != F.lit(""), trimmed)
 
 

@@ -73,27 +73,28 @@ def revision_changes(orders: DataFrame) -> DataFrame:
     )
 
 
-def _flag_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def _unknown(orders: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct ids of the feed that ``parent`` lacks, flagged true."""
+    ids = orders.select(key).where(F.col(key).isNotNull()).distinct()
+    return ids.join(parent.select(key), key, "left_anti").withColumn(flag, F.lit(True))
 
 
 def classify_orders(orders: DataFrame, accounts: DataFrame, territories: DataFrame) -> DataFrame:
     """Every order row with ``reason``: the first failed rule, NULL if none.
 
-    The account and territory lookups are left joins on unique keys, so no
-    row is lost or repeated; a hot customer's rows are split by adaptive skew
-    handling of the account join.
+    The feed is joined with its few unknown ids, found from its distinct ids,
+    so no join needs all accounts and no row is lost or repeated.
     """
-    flagged = orders.join(_flag_keys(accounts, "customer_id", "_known_customer"), "customer_id", "left").join(
-        _flag_keys(territories, "territory_id", "_known_territory"), "territory_id", "left"
+    flagged = orders.join(_unknown(orders, accounts, "customer_id", "_unknown_customer"), "customer_id", "left").join(
+        _unknown(orders, territories, "territory_id", "_unknown_territory"), "territory_id", "left"
     )
     reason: Column = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .when(F.col("_known_customer").isNull(), F.lit("unknown_customer"))
+        .when(F.col("_unknown_customer"), F.lit("unknown_customer"))
         .when(F.col("total_due").isNull(), F.lit("null_total"))
-        .when(F.col("territory_id").isNotNull() & F.col("_known_territory").isNull(), F.lit("unknown_territory"))
+        .when(F.col("_unknown_territory"), F.lit("unknown_territory"))
     )
-    return flagged.withColumn("reason", reason).drop("_known_customer", "_known_territory")
+    return flagged.withColumn("reason", reason).drop("_unknown_customer", "_unknown_territory")
 
 
 def quarantined_orders(orders: DataFrame, accounts: DataFrame, territories: DataFrame) -> DataFrame:

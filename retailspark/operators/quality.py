@@ -51,25 +51,17 @@ def table_key_stats(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def raw_table_stats(t: Tables) -> DataFrame:
-    """Key statistics of all ten raw tables, one row per table."""
-    frames = [table_key_stats(name, getattr(t, name)) for name in TABLE_NAMES]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
 def link_orphans(link: str, child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows with a value, those matching no parent, and distinct such values."""
-    values = child.select(F.col(child_col).alias("_value")).where(F.col("_value").isNotNull())
+    rows = child.select(F.col(child_col).alias("_value")).where(F.col("_value").isNotNull())
+    values = rows.groupBy("_value").agg(F.count(F.lit(1)).alias("_rows"))
     parents = parent.select(F.col(parent_col).alias("_value")).distinct().withColumn("_found", F.lit(True))
     matched = values.join(parents, "_value", "left")
     orphan = F.col("_found").isNull()
     return matched.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count(F.when(orphan, F.lit(1))).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("_value"))).alias("orphan_values"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_values"),
     ).select(F.lit(link).alias("link"), "child_rows", "orphan_rows", "orphan_values")
 
 

@@ -98,37 +98,73 @@ def ranked_sales(monthly: DataFrame, by: Sequence[str] = ("country_code",)) -> D
     )
 
 
+_LEVELS = {"region": 3, "country": 2, "month": 1, "all": 0}
+
+
+def _level_counts(sales: DataFrame, id_col: str, count: str) -> DataFrame:
+    """Exact distinct ids per rollup level and group.
+
+    Each id is grouped once, with the few groups it occurs in, and counted once
+    in each of them; no row of the feed is repeated per level.
+    """
+    names = ("month", "country_code", "region")
+
+    def group(level: str):
+        fields = [F.lit(level).alias("level")]
+        return lambda g: F.struct(
+            *fields,
+            *(
+                (g[name] if i < _LEVELS[level] else F.lit(None).cast(kind)).alias(name)
+                for i, (name, kind) in enumerate(zip(names, ("date", "string", "string")))
+            ),
+        )
+
+    own = (
+        sales.where(F.col(id_col).isNotNull())
+        .groupBy(id_col)
+        .agg(F.collect_set(F.struct(*names)).alias("_groups"))
+    )
+    levels = F.concat(*(F.array_distinct(F.transform("_groups", group(level))) for level in _LEVELS))
+    return own.select(F.explode(levels).alias("_g")).select("_g.*").groupBy("level", *names).agg(F.count(F.lit(1)).alias(count))
+
+
 def monthly_rollup(orders: DataFrame, territories: DataFrame) -> DataFrame:
     """Monthly sales at the region, country, month and grand-total levels.
 
-    ``rollup`` builds all four grouping sets in one pass over the feed, with
-    exact distinct counts per set; ``grouping_id`` names the level, so a NULL
-    country or region in the data is never mistaken for a subtotal.
+    Totals are summed per region first and rolled up from there.  The grand
+    total is one row even when the feed is empty.
     """
-    levels = F.grouping_id("month", "country_code", "region")
-    return (
-        orders_with_region(orders, territories)
-        .withColumn("month", month_end("order_ts"))
-        .rollup("month", "country_code", "region")
-        .agg(
-            levels.alias("_level"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            whole_amount("total_due").alias("total_with_tax"),
-        )
-        .select(
-            F.when(F.col("_level") == 0, "region")
-            .when(F.col("_level") == 1, "country")
-            .when(F.col("_level") == 3, "month")
-            .otherwise("all")
-            .alias("level"),
-            "month",
-            "country_code",
-            "region",
-            "order_count",
-            "customer_count",
-            "total_with_tax",
-        )
+    names = ("month", "country_code", "region")
+    sales = orders_with_region(orders, territories).withColumn("month", month_end("order_ts"))
+    totals = sales.groupBy(*names).agg(F.sum("total_due").alias("total_due"))
+    level = F.grouping_id(*names)
+    rolled = (
+        totals.rollup(*names)
+        .agg(level.alias("_level"), whole_amount("total_due").alias("total_with_tax"))
+        .where("_level < 7")
+        .withColumn("level", F.when(F.col("_level") == 0, "region").when(F.col("_level") == 1, "country").otherwise("month"))
+    )
+    everything = totals.agg(whole_amount("total_due").alias("total_with_tax")).select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("date").alias("month"),
+        F.lit(None).cast("string").alias("country_code"),
+        F.lit(None).cast("string").alias("region"),
+        "total_with_tax",
+    )
+    result = rolled.select("level", *names, "total_with_tax").unionByName(everything)
+    for id_col, count in (("order_id", "order_count"), ("customer_id", "customer_count")):
+        counts = _level_counts(sales, id_col, count)
+        counts = counts.select(*(F.col(c).alias(f"_{c}") for c in ("level", *names)), count)
+        same = F.lit(True)
+        for c in ("level", *names):
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        result = result.join(counts, same, "left").drop(*(f"_{c}" for c in ("level", *names)))
+    return result.select(
+        "level",
+        *names,
+        F.coalesce("order_count", F.lit(0)).alias("order_count"),
+        F.coalesce("customer_count", F.lit(0)).alias("customer_count"),
+        "total_with_tax",
     )
 
 

@@ -9,10 +9,13 @@ instead of failing on a leftover folder, and nothing is ever appended twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.operators import orders as O
@@ -53,16 +56,26 @@ def write_table(
     root: str | None = None,
     partition_by: tuple[str, ...] = (),
 ) -> str:
-    """Overwrite ``database.table`` with ``df``; returns the qualified name."""
+    """Overwrite ``database.table`` with ``df``; returns the qualified name.
+
+    The table is managed, unless ``root`` names another place for its data or
+    the catalog has forgotten a table whose data is still in the warehouse, as
+    a session without a metastore does.  That data is then overwritten in place.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", table_location(spark, database, table, root)
-    )
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    if not root:
+        try:
+            writer.saveAsTable(name)
+            return name
+        except AnalysisException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+    writer.option("path", table_location(spark, database, table, root)).saveAsTable(name)
     return name
 
 
@@ -75,6 +88,20 @@ def write_report(df: DataFrame, table: str, database: str = REPORT_DATABASE, roo
     return write_table(df, database, table, root)
 
 
+def published(df: DataFrame, table: str, *order: Column, database: str = REPORT_DATABASE) -> DataFrame:
+    """Write ``df`` as a table and return what it then holds, in ``order``."""
+    written = df.sparkSession.table(write_table(df, database, table))
+    return written.orderBy(*order) if order else written
+
+
+def validated_orders(tables: Tables, database: str = REPORT_DATABASE) -> DataFrame:
+    """Write the order rows that pass every rule to ``clean_orders`` and the
+    others, with their reason, to ``quarantined_orders``; returns the latter."""
+    inputs = (tables.sales_orders, tables.accounts, tables.territories)
+    write_table(O.accepted_orders(*inputs), database, "clean_orders")
+    return published(O.quarantined_orders(*inputs), "quarantined_orders", database=database)
+
+
 # --- raw tables --------------------------------------------------------------------
 
 
@@ -130,7 +157,7 @@ EXPORT_SCHEMA = (
 
 def export_monthly_sales(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Write the monthly sales report into ``year=/country_code=`` folders and
-    return what reading the folders back gives.
+    return what reading the folders written in this run gives.
 
     Dynamic partition overwrite replaces only the partitions present in this
     run; a NULL country goes to Spark's default partition and reads back NULL.
@@ -142,8 +169,11 @@ def export_monthly_sales(spark: SparkSession, tables: Tables, out_dir: str) -> D
         .partitionBy("year", "country_code")
         .parquet(out_dir)
     )
+    # Folders of earlier runs stay on disk but are no part of this run's result.
+    own = monthly.select(F.col("year").alias("_year"), F.col("country_code").alias("_country")).distinct()
     back = spark.read.schema(EXPORT_SCHEMA).parquet(out_dir)
-    return back.select(
+    same = (F.col("year") == F.col("_year")) & F.col("country_code").eqNullSafe(F.col("_country"))
+    return back.join(own, same, "left_semi").select(
         "year",
         "month",
         "country_code",
@@ -173,17 +203,15 @@ class OrderBatchMerge:
     Layout under ``state_dir``:
 
     * ``batches/batch_date=D/`` -- the rows of day D as applied;
-    * ``commits/`` -- one row per committed day, appended after its rows are
-      in place.
-
-    The current table is the highest revision per order id over the committed
-    days (merge on read): inserting a new order id, replacing a stored row
-    only with a higher revision.  Applying a day again rewrites the same
-    partition, so it changes nothing.  After a stop, ``run`` resumes at the
-    first day without a commit row.  Up to ``days_per_job`` consecutive days
-    are written in one Spark job (each still its own partition and commit),
-    so a backfill of years of days runs in few jobs while a daily run writes
-    one day.
+    * ``commits/`` -- one row per applied day with the number and an
+      order-independent hash of its rows, appended after they are in place.
+
+    ``run`` applies every day whose rows differ from its last commit: new days,
+    days that gained late rows, and days whose input was replaced or removed.
+    Applying a day rewrites its partition, so a repeat or a stop between
+    writing and committing changes nothing.  The current table is the highest
+    revision per order id over the applied days.  Up to ``days_per_job`` days
+    are written in one Spark job, each still its own partition and commit.
     """
 
     def __init__(self, spark: SparkSession, orders: DataFrame, state_dir: str, days_per_job: int = 31):
@@ -200,26 +228,43 @@ class OrderBatchMerge:
     def _commits_dir(self) -> str:
         return f"{self.state_dir}/commits"
 
-    def committed_days(self) -> list:
+    def _commits(self) -> dict:
+        """Row count and hash of each day at its last commit."""
         try:
-            log = self.spark.read.schema(f"{_BATCH_COLUMN} date").parquet(self._commits_dir)
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return []
-            raise
-        return sorted(r[0] for r in log.distinct().collect())
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_dir)
+            last = log.groupBy(_BATCH_COLUMN).agg(F.max_by(F.struct("rows", "digest"), "number").alias("last"))
+            return {r[0]: tuple(r["last"]) for r in last.collect()}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+
+    def committed_days(self) -> list:
+        """The applied days that have rows, ascending."""
+        return sorted(day for day, (rows, _) in self._commits().items() if rows)
+
+    def _feed(self) -> dict:
+        """Row count and hash of each modification day of the feed."""
+        day = F.to_date("modified_ts").alias(_BATCH_COLUMN)
+        digest = F.sum(F.xxhash64(*self.orders.columns).cast("decimal(38,0)")).cast("string")
+        days = self.orders.where("modified_ts is not null").groupBy(day)
+        return {r[0]: (r[1], r[2]) for r in days.agg(F.count(F.lit(1)), digest).collect()}
 
     def feed_days(self) -> list:
         """The modification days of the feed, ascending (one value per day)."""
-        days = self.orders.select(F.to_date("modified_ts").alias(_BATCH_COLUMN)).distinct()
-        return sorted(r[0] for r in days.collect() if r[0] is not None)
+        return sorted(self._feed())
 
-    def apply(self, days: list) -> None:
+    def apply(self, days: list, feed: dict | None = None) -> None:
         """Write the rows of ``days`` and then record them as committed."""
         if not days:
             return
-        rows = self.orders.withColumn(_BATCH_COLUMN, F.to_date("modified_ts")).where(
-            F.col(_BATCH_COLUMN).isin(days)
+        feed = feed or self._feed()
+        # The range on the column itself reaches the scan of the feed.
+        first, after = min(days), max(days) + dt.timedelta(days=1)
+        rows = (
+            self.orders.where((F.col("modified_ts") >= F.lit(str(first))) & (F.col("modified_ts") < F.lit(str(after))))
+            .withColumn(_BATCH_COLUMN, F.to_date("modified_ts"))
+            .where(F.col(_BATCH_COLUMN).isin(days))
         )
         (
             rows.write.mode("overwrite")
@@ -227,41 +272,31 @@ class OrderBatchMerge:
             .partitionBy(_BATCH_COLUMN)
             .parquet(self._batches_dir)
         )
-        commits = self.spark.createDataFrame([(d,) for d in days], f"{_BATCH_COLUMN} date")
-        commits.coalesce(1).write.mode("append").parquet(self._commits_dir)
+        number = time.time_ns()
+        commits = [(day, *feed.get(day, (0, "0")), number) for day in days]
+        self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_dir)
 
     def run(self, max_jobs: int | None = None) -> int:
-        """Apply every uncommitted day in ascending order; returns the number
-        of days applied.  ``max_jobs`` stops early (as a stop would)."""
-        done = set(self.committed_days())
-        pending = [d for d in self.feed_days() if d not in done]
-        if done and pending and min(pending) < max(done):
-            raise RuntimeError("the feed gained rows for a day before the last committed day")
-        applied = 0
-        for job, start in enumerate(range(0, len(pending), self.days_per_job)):
-            if max_jobs is not None and job >= max_jobs:
-                break
-            group = pending[start : start + self.days_per_job]
-            self.apply(group)
-            applied += len(group)
-        return applied
+        """Apply every changed day in ascending order; returns the number of
+        days applied.  ``max_jobs`` stops early (as a stop would)."""
+        done, feed = self._commits(), self._feed()
+        pending = sorted(d for d in done.keys() | feed.keys() if done.get(d, (0, "0")) != feed.get(d, (0, "0")))
+        starts = range(0, len(pending), self.days_per_job)[:max_jobs]
+        for start in starts:
+            self.apply(pending[start : start + self.days_per_job], feed)
+        return min(len(pending), len(starts) * self.days_per_job)
 
     def current(self) -> DataFrame:
-        """The current orders table over the committed days."""
-        committed = self.committed_days()
-        schema = struct_of("sales_orders").add(_BATCH_COLUMN, "date")
-        if not committed:
+        """The current orders table over the applied days."""
+        days = self.committed_days()
+        if not days:
             return self.spark.createDataFrame([], struct_of("sales_orders"))
-        # Days are committed in ascending order, so the committed days are
-        # exactly those up to the last commit; the filter prunes partitions.
-        applied = (
-            self.spark.read.schema(schema)
-            .parquet(self._batches_dir)
-            .where(F.col(_BATCH_COLUMN) <= F.lit(committed[-1]))
-        )
+        schema = struct_of("sales_orders").add(_BATCH_COLUMN, "date")
+        applied = self.spark.read.schema(schema).parquet(self._batches_dir).where(F.col(_BATCH_COLUMN).isin(days))
         return O.current_orders(applied.drop(_BATCH_COLUMN)).select(*_ORDER_COLUMNS)
 
 
+_COMMIT_SCHEMA = f"{_BATCH_COLUMN} date, rows long, digest string, number long"
 _ORDER_COLUMNS = tuple(f.name for f in struct_of("sales_orders").fields)
 
 
@@ -283,8 +318,10 @@ __all__ = [
     "export_monthly_sales",
     "load_raw_tables",
     "merge_order_batches",
+    "published",
     "report_suite_run",
     "table_location",
+    "validated_orders",
     "write_report",
     "write_table",
 ]

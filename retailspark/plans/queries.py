@@ -1,5 +1,6 @@
 """Query entry points: each takes a SparkSession and the folder holding the raw
-tables (``<base_dir>/<table>.parquet``) and returns a lazy DataFrame.
+tables (``<base_dir>/<table>.parquet``) and returns a DataFrame.  Reports and current-state
+tables are written to the report database first; the result is what was written.
 
 Only the tables a query reads are loaded; the rest of the bundle is empty.
 """
@@ -7,6 +8,7 @@ Only the tables a query reads are loaded; the rest of the bundle is empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailspark.operators import approx as A
 from retailspark.operators import cohorts as K
@@ -106,25 +108,28 @@ def address_group_moves(spark: SparkSession, base_dir: str, group: str = C.DEFAU
 
 
 def top_customers(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
-    return R.top_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES), n)
+    report = R.top_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES), n)
+    return J.published(report, "top_customers", *R.by_total_desc())
 
 
 def top_lapsed_customers(spark: SparkSession, base_dir: str, days: int = C.DEFAULT_DAYS, n: int = 200) -> DataFrame:
-    return R.top_lapsed_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES), days, n)
+    report = R.top_lapsed_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES), days, n)
+    return J.published(report, "top_lapsed_customers", *R.by_total_desc())
 
 
 def customer_activity(spark: SparkSession, base_dir: str, days: int = C.DEFAULT_DAYS, n: int = 500) -> DataFrame:
-    return R.customer_activity(_tables(spark, base_dir, *_CUSTOMER_TABLES), days, n)
+    report = R.customer_activity(_tables(spark, base_dir, *_CUSTOMER_TABLES), days, n)
+    return J.published(report, "customer_activity", F.col("customer_id").desc())
 
 
 def valuable_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.valuable_active_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES, "territories"))
+    report = R.valuable_active_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES, "territories"))
+    return J.published(report, "valuable_active_customers", *R.by_place_and_last_order())
 
 
 def valuable_active_customers_in_group(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.valuable_active_customers(
-        _tables(spark, base_dir, *_CUSTOMER_TABLES, "territories"), require_address=True
-    )
+    report = R.valuable_active_customers(_tables(spark, base_dir, *_CUSTOMER_TABLES, "territories"), require_address=True)
+    return J.published(report, "valuable_active_customers_in_group", *R.by_place_and_last_order())
 
 
 def top_customers_per_country(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -132,7 +137,8 @@ def top_customers_per_country(spark: SparkSession, base_dir: str, n: int = 10) -
 
 
 def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.customer_360(_tables(spark, base_dir, *_CUSTOMER_TABLES))
+    report = R.customer_360(_tables(spark, base_dir, *_CUSTOMER_TABLES))
+    return J.published(report, "customer_360")
 
 
 def country_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,11 +153,13 @@ def _sales_tables(spark: SparkSession, base_dir: str) -> Tables:
 
 
 def monthly_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.monthly_sales_report(_sales_tables(spark, base_dir))
+    report = R.monthly_sales_report(_sales_tables(spark, base_dir))
+    return J.published(report, "monthly_sales_report", *R.countries_descending())
 
 
 def cumulative_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.cumulative_sales_report(_sales_tables(spark, base_dir))
+    report = R.cumulative_sales_report(_sales_tables(spark, base_dir))
+    return J.published(report, "cumulative_sales_report", *R.by_country_and_month(newest_first=False))
 
 
 def cumulative_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +167,8 @@ def cumulative_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ranked_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.ranked_sales_report(_sales_tables(spark, base_dir))
+    report = R.ranked_sales_report(_sales_tables(spark, base_dir))
+    return J.published(report, "ranked_sales_report", *R.by_country_and_month(newest_first=True))
 
 
 def ranked_sales_report_for_region(spark: SparkSession, base_dir: str, region: str = "Northwest") -> DataFrame:
@@ -167,7 +176,8 @@ def ranked_sales_report_for_region(spark: SparkSession, base_dir: str, region: s
 
 
 def sales_tax_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.sales_tax_report(_tables(spark, base_dir, "sales_orders", "territories", "tax_rates", "provinces"))
+    report = R.sales_tax_report(_tables(spark, base_dir, "sales_orders", "territories", "tax_rates", "provinces"))
+    return J.published(report, "sales_tax_report", *R.by_country_and_month(newest_first=True))
 
 
 def sales_tax_report_for_country(spark: SparkSession, base_dir: str, country: str = "AN") -> DataFrame:
@@ -241,11 +251,13 @@ def _orders(spark: SparkSession, base_dir: str):
 
 
 def dedupe_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.dedupe_orders(_orders(spark, base_dir))
+    report = O.dedupe_orders(_orders(spark, base_dir))
+    return J.published(report, "dedupe_sales_orders")
 
 
 def current_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.current_orders(_orders(spark, base_dir))
+    report = O.current_orders(_orders(spark, base_dir))
+    return J.published(report, "current_sales_orders")
 
 
 def order_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,11 +266,12 @@ def order_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir, "sales_orders", "accounts", "territories")
-    return O.quarantined_orders(t.sales_orders, t.accounts, t.territories)
+    return J.validated_orders(t)
 
 
 def customer_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.customer_sales(O.current_orders(_orders(spark, base_dir)))
+    report = C.customer_sales(O.current_orders(_orders(spark, base_dir)))
+    return J.published(report, "customer_sales_current")
 
 
 def monthly_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:

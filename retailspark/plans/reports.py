@@ -73,7 +73,8 @@ def _latest_address(t: Tables) -> DataFrame:
     return C.latest_address(t.account_addresses, t.addresses, t.provinces, t.countries).drop("address_id")
 
 
-def _by_total_desc():
+def by_total_desc():
+    """Highest total first, ties by customer id."""
     return (F.col("total_with_tax").desc_nulls_last(), F.col("customer_id").asc())
 
 
@@ -106,7 +107,7 @@ def top_customers(t: Tables, n: int = 200) -> DataFrame:
     The ranking comes first; addresses are looked up for the kept rows only.
     """
     top, ids = _kept(rank_top_customers(t, n))
-    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
+    return _with_latest_address(t, top, ids).orderBy(*by_total_desc()).limit(n).select(*_TOP_CUSTOMER_COLUMNS)
 
 
 def rank_top_customers(t: Tables, n: int = 200) -> DataFrame:
@@ -116,7 +117,7 @@ def rank_top_customers(t: Tables, n: int = 200) -> DataFrame:
     return (
         _profile(t, C.INDIVIDUAL)
         .join(C.customer_sales(t.sales_orders), "customer_id", "left")
-        .orderBy(*_by_total_desc())
+        .orderBy(*by_total_desc())
         .limit(n)
     )
 
@@ -127,8 +128,8 @@ def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) ->
     lapsed = C.customer_sales(t.sales_orders).where(
         C.lapsed_filter("last_order_ts", C.as_of_value(t.sales_orders), days)
     )
-    top, ids = _kept(_profile(t, None).join(lapsed, "customer_id").orderBy(*_by_total_desc()).limit(n))
-    return _with_latest_address(t, top, ids).orderBy(*_by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
+    top, ids = _kept(_profile(t, None).join(lapsed, "customer_id").orderBy(*by_total_desc()).limit(n))
+    return _with_latest_address(t, top, ids).orderBy(*by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
 
 
 def customer_activity(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 500) -> DataFrame:
@@ -154,6 +155,16 @@ def customer_activity(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 500) -> Da
     )
 
 
+def by_place_and_last_order():
+    """Country and state, then newest order first."""
+    return (
+        F.col("country").asc_nulls_first(),
+        F.col("state").asc_nulls_first(),
+        F.col("last_order_ts").desc_nulls_last(),
+        F.col("customer_id").asc(),
+    )
+
+
 def valuable_active_customers(
     t: Tables,
     group: str = C.DEFAULT_GROUP,
@@ -183,12 +194,7 @@ def valuable_active_customers(
         .withColumn("address_no", address_number("address_line1"))
         .withColumn("address_street", address_street("address_line1"))
         .withColumn("customer_status", F.lit(ACTIVE))
-        .orderBy(
-            F.col("country").asc_nulls_first(),
-            F.col("state").asc_nulls_first(),
-            F.col("last_order_ts").desc_nulls_last(),
-            F.col("customer_id").asc(),
-        )
+        .orderBy(*by_place_and_last_order())
         .limit(n)
         .select(*_VALUABLE_COLUMNS)
     )
@@ -202,7 +208,7 @@ def top_customers_per_country(t: Tables, n: int = 10) -> DataFrame:
     WindowGroupLimit before the shuffle, so each map task sends at most ``n``
     rows per country even when one country holds most customers.
     """
-    ranked = Window.partitionBy("country").orderBy(*_by_total_desc())
+    ranked = Window.partitionBy("country").orderBy(*by_total_desc())
     return (
         _profile(t, C.INDIVIDUAL)
         .join(C.customer_sales(t.sales_orders).where(F.col("total_with_tax").isNotNull()), "customer_id")
@@ -297,20 +303,26 @@ def _monthly(t: Tables, region: str | None = None, country: str | None = None) -
     return monthly
 
 
+def by_country_and_month(newest_first: bool):
+    """Country, month in the given direction, region."""
+    month = F.col("month").desc() if newest_first else F.col("month").asc()
+    return F.col("country_code").asc_nulls_first(), month, F.col("region").asc_nulls_first()
+
+
+def countries_descending():
+    return F.col("country_code").desc_nulls_last(), F.col("month").asc(), F.col("region").asc_nulls_first()
+
+
 def monthly_sales_report(t: Tables) -> DataFrame:
     """Orders, customers, salespeople and total per month, country and region,
     countries in descending order."""
-    return _monthly(t).orderBy(
-        F.col("country_code").desc_nulls_last(), F.col("month").asc(), F.col("region").asc_nulls_first()
-    )
+    return _monthly(t).orderBy(*countries_descending())
 
 
 def cumulative_sales_report(t: Tables) -> DataFrame:
     """Monthly sales with a running total per country through each month
     (every region of a month shows the country's value)."""
-    return S.cumulative_sales(_monthly(t)).orderBy(
-        F.col("country_code").asc_nulls_first(), F.col("month").asc(), F.col("region").asc_nulls_first()
-    )
+    return S.cumulative_sales(_monthly(t)).orderBy(*by_country_and_month(newest_first=False))
 
 
 def cumulative_sales_by_region(t: Tables) -> DataFrame:
@@ -325,9 +337,7 @@ def ranked_sales_report(t: Tables, region: str | None = None) -> DataFrame:
 
     An optional ``region`` filter runs before the windows.
     """
-    return S.ranked_sales(_monthly(t, region=region)).orderBy(
-        F.col("country_code").asc_nulls_first(), F.col("month").desc(), F.col("region").asc_nulls_first()
-    )
+    return S.ranked_sales(_monthly(t, region=region)).orderBy(*by_country_and_month(newest_first=True))
 
 
 def ranked_sales_report_for_region(t: Tables, region: str = "Northwest") -> DataFrame:
@@ -349,7 +359,7 @@ def sales_tax_report(t: Tables, country: str | None = None) -> DataFrame:
     return (
         ranked.join(stats, "country_code", "left")
         .select(*TAX_REPORT_COLUMNS)
-        .orderBy(F.col("country_code").asc_nulls_first(), F.col("month").desc(), F.col("region").asc_nulls_first())
+        .orderBy(*by_country_and_month(newest_first=True))
     )
 
 

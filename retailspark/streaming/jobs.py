@@ -283,9 +283,10 @@ def start_activity_status(
     customers without new orders can lapse) and only changed labels are
     upserted into the status table.
     """
-    last = order_stream(spark, source_dir, max_files_per_trigger).where(F.col("customer_id").isNotNull()).groupBy(
-        "customer_id"
-    ).agg(F.max("order_ts").alias("last_order_ts"))
+    # Orders without a customer match no account, but count for the newest order time.
+    last = order_stream(spark, source_dir, max_files_per_trigger).groupBy("customer_id").agg(
+        F.max("order_ts").alias("last_order_ts")
+    )
     last_orders, statuses = last_order_table(out_dir), status_table(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -87,11 +87,12 @@ def test_export_keeps_partitions_absent_from_the_run(spark, scratch):
     tables = load_tables(spark, base)
     back = J.export_monthly_sales(spark, tables, out)
     expected = R.monthly_sales_report(tables).count()
-    assert back.where(F.col("year") != 1999).count() == expected
-    assert back.where(F.col("year") == 1999).count() == 1
+    assert back.count() == expected
+    assert back.where(F.col("year") == 1999).count() == 0
+    assert spark.read.parquet(out).where("year = 1999").count() == 1
     assert back.where(F.col("country_code").isNull()).count() > 0
     again = J.export_monthly_sales(spark, tables, out)
-    assert again.count() == expected + 1
+    assert again.count() == expected
 
 
 def _rows(df):
@@ -118,6 +119,42 @@ def test_order_merge_resumes_and_is_idempotent(spark, scratch):
     assert _rows(resumed.current()) == final
 
 
+def test_order_merge_applies_late_and_replaced_rows(spark, scratch):
+    orders = load_tables(spark, f"{data_root()}/sf0.001", ("sales_orders",)).sales_orders
+    days = J.OrderBatchMerge(spark, orders, scratch).feed_days()
+    early, last = F.to_date("modified_ts") <= F.lit(days[40]), F.to_date("modified_ts") >= F.lit(days[-40])
+    odd = F.col("order_id") % 2 == 1
+    deliveries = [
+        orders.where(~((last | early) & odd)),  # parts of some days are missing
+        orders.where(~(early & odd)),  # the last days are complete
+        orders,  # and so are the early ones
+        orders.where(~early).withColumn("status", F.lit(5)),  # other data under the same path
+    ]
+    for feed in deliveries:
+        merge = J.OrderBatchMerge(spark, feed, scratch, days_per_job=2000)
+        assert merge.run() > 0
+        assert _rows(merge.current()) == _rows(O.current_orders(feed))
+        assert merge.run() == 0
+
+
+def test_tables_are_managed_and_rewritten(spark):
+    db = _db()
+    for n in (3, 5):
+        name = J.write_table(spark.range(n), db, "numbers")
+        assert spark.table(name).count() == n
+    assert spark.catalog.getTable(f"{db}.numbers").tableType == "MANAGED"
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_validation_writes_every_row_once(spark):
+    tables = load_tables(spark, f"{data_root()}/odd")
+    db = _db()
+    failed = J.validated_orders(tables, db).count()
+    assert failed > 0
+    assert spark.table(f"{db}.clean_orders").count() + failed == tables.sales_orders.count()
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
 def test_upsert_keeps_higher_revision(spark):
     schema = "order_id long, revision_number int, total_due int"
     current = spark.createDataFrame([(1, 2, 20), (2, 1, 10)], schema)

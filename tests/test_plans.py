@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from retailspark.plans import jobs as J
 from retailspark.plans import queries as Q
 from retailspark.plans import reports as R
 from retailspark.sources.tables import load_tables
@@ -32,6 +33,12 @@ QUERY_NAMES = sorted(
 )
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Plans of the reports themselves, not of reading the tables they are written to."""
+    monkeypatch.setattr(J, "published", lambda df, table, *order, **_: df)
+
+
 def plan_of(df) -> str:
     """The physical plan as printed by ``explain()``."""
     out = io.StringIO()

@@ -84,6 +84,19 @@ def test_activity_status_stream(spark, feed):
     assert not diff_rows(SJ.read_activity_status(spark, out).collect(), want)
 
 
+def test_activity_is_judged_by_the_newest_order_of_all(spark, scratch):
+    t = load_tables(spark, f"{data_root()}/sf0.001", ("sales_orders", "accounts"))
+    # The newest order, made up for the test, comes a year and a half later and has no customer.
+    newest = t.sales_orders.limit(1).withColumns(
+        {"customer_id": F.lit(None).cast("long"), "order_ts": F.lit("2026-12-31").cast("timestamp_ntz")}
+    )
+    orders = t.sales_orders.unionByName(newest)
+    orders.write.parquet(f"{scratch}/in")
+    SJ.run_until_caught_up(SJ.start_activity_status(spark, f"{scratch}/in", t.accounts, f"{scratch}/out", f"{scratch}/ckpt"))
+    want = C.activity_status(t.accounts, orders).collect()
+    assert not diff_rows(SJ.read_activity_status(spark, f"{scratch}/out").collect(), want)
+
+
 def test_late_order_audit_stream(spark, feed):
     base, parts, source, out, ckpt = feed
     _run_in_two_phases(lambda m: SJ.start_late_order_audit(spark, source, out, ckpt, 30, m), parts, source)
