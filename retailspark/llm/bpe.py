@@ -31,7 +31,8 @@ from retailspark.llm.batches import record_batch, sorted_runs
 
 # Texts up to this length are encoded whole; longer ones in leaves of about this length.
 LEAF_CHARS = 1 << 16
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 150_000
+_TEXTS_AT_ONCE = 128
 _TEXT, _PIECES, _INNER, _END = range(4)
 
 
@@ -157,8 +158,8 @@ def encoder(definition: str) -> Encoder:
 def _tasks(definition: Callable[[], str], leaf_chars: int):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
                 ids = encoder(definition()).encode([t.encode() if t else b"" for t in part.column(1).to_pylist()])
                 yield record_batch(id=part.column(0), token_ids=pa.array(ids, pa.binary()))
 
@@ -240,8 +241,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokenizer = encoder(sent.value).tokenizer
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
                 ids = [np.frombuffer(x or b"", "<u4").tolist() for x in part.column(at).to_pylist()]
                 texts = [tokenizer.decode(x, skip_special_tokens=False) for x in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
