@@ -148,7 +148,7 @@ _encoders: dict[str, Encoder] = {}
 
 
 def encoder(definition: str) -> Encoder:
-    """The worker's encoder, kept with its words from one task to the next."""
+    """The worker's encoder, kept from one task to the next."""
     if definition not in _encoders:
         _encoders.clear()
         _encoders[definition] = Encoder(definition)
@@ -162,6 +162,9 @@ def _tasks(definition: Callable[[], str], leaf_chars: int):
                 part = batch.slice(start, _TEXTS_AT_ONCE)
                 ids = encoder(definition()).encode([t.encode() if t else b"" for t in part.column(1).to_pylist()])
                 yield record_batch(id=part.column(0), token_ids=pa.array(ids, pa.binary()))
+        # Workers live on after a task; other jobs need their memory.
+        for used in _encoders.values():
+            used.known.clear()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,8 +242,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     at = kept.columns.index("token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(sent.value)
         for batch in batches:
-            tokenizer = encoder(sent.value).tokenizer
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(start, _TEXTS_AT_ONCE)
                 ids = [np.frombuffer(x or b"", "<u4").tolist() for x in part.column(at).to_pylist()]
