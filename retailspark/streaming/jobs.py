@@ -242,18 +242,18 @@ def start_order_validation(
 ) -> StreamingQuery:
     """Validate rows against the static accounts and territories; accepted
     rows go to the clean table, failing rows with reason to quarantine."""
-    classified = O.classify_orders(order_stream(spark, source_dir, max_files_per_trigger), accounts, territories)
+    stream = order_stream(spark, source_dir, max_files_per_trigger)
     clean, quarantine = clean_orders_table(out_dir), quarantine_table(out_dir)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        batch = O.classify_orders(arrived, accounts, territories).persist()
         try:
             clean.write(batch.where(F.col("reason").isNull()), batch_id)
             quarantine.write(batch.where(F.col("reason").isNotNull()), batch_id)
         finally:
             batch.unpersist()
 
-    return _start(classified, f"{checkpoint_dir}/order_validation", sink, "append")
+    return _start(stream, f"{checkpoint_dir}/order_validation", sink, "append")
 
 
 # --- activity labels ------------------------------------------------------------------------
