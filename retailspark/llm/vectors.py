@@ -42,6 +42,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            unit = _unit(_matrix(batch.column(0)))
+            starts = np.arange(len(unit) + 1, dtype=np.int32) * unit.shape[1]
+            yield record_batch(unit=pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(unit.ravel())))
+
+
 def fit_centres(nodes: DataFrame, n_nodes: int, n_compared: int, dims: int, seed: int = 7) -> np.ndarray:
     """Unit centres of spherical k-means over the ``n_nodes`` nodes of ``dims``
     components, as many as the largest label, of ``n_compared`` nodes, needs."""
@@ -50,10 +58,9 @@ def fit_centres(nodes: DataFrame, n_nodes: int, n_compared: int, dims: int, seed
     cells = int(min(MAX_CELLS, max(1, n_compared // CELL_NODES)))
     if cells == 1:
         return np.zeros((1, dims))
-    largest = F.array_max(F.transform("vector", lambda x: F.abs(x).cast("double")))
-    scaled = F.transform("vector", lambda x: x.cast("double") / largest)
+    units = sample.select("vector").mapInArrow(_units, "unit array<double>")
     model = KMeans(k=cells, distanceMeasure="cosine", maxIter=10, seed=seed).fit(
-        sample.select(array_to_vector(scaled).alias("features"))
+        units.select(array_to_vector("unit").alias("features"))
     )
     return _unit(np.array(model.clusterCenters()))
 
