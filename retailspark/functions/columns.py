@@ -94,9 +94,9 @@ def ratio_rounded(numerator: str | Column, denominator: str | Column, places: in
 
 
 def is_padded(text: str | Column) -> Column:
-    """True when the text has white space at either end."""
+    """True when the text has white space, Unicode spaces included, at either end."""
     t = _col(text)
-    return t.rlike(r"^\s") | t.rlike(r"\s$")
+    return t.rlike(r"(?U)^\s") | t.rlike(r"(?U)\s$")
 
 
 def has_non_ascii(text: str | Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -84,6 +84,7 @@ WINDOWED_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("window_end", T.TimestampNTZType()),
         T.StructField("territory_id", T.LongType()),
+        T.StructField("territory_name", T.StringType()),
         T.StructField("order_rows", T.LongType()),
         T.StructField("total_due", T.DecimalType(29, 4)),
     ]
@@ -201,11 +202,11 @@ def start_dedupe_orders(
 ) -> StreamingQuery:
     """Drop exact repeated rows before they reach downstream tables.
 
-    Every distinct row seen is kept in state (no watermark), so a repeat is
-    dropped however late it arrives; the Parquet file sink appends each
-    distinct row exactly once.
+    Order id and revision number fix the whole row, so only these two are kept
+    in state (without a watermark): a repeat is dropped however late it
+    arrives.  The Parquet file sink appends each distinct row exactly once.
     """
-    distinct_rows = order_stream(spark, source_dir, max_files_per_trigger).dropDuplicates()
+    distinct_rows = order_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["order_id", "revision_number"])
     return (
         distinct_rows.writeStream.outputMode("append")
         .format("parquet")
@@ -411,9 +412,16 @@ def windowed_sales_path(out_dir: str) -> str:
     return f"{out_dir}/daily_territory_sales"
 
 
+def _as_utc(ts: str) -> Column:
+    """The instant at which clocks in UTC show the time of day of ``ts``."""
+    parts = [part(ts) for part in (F.year, F.month, F.day, F.hour, F.minute)]
+    return F.make_timestamp(*parts, F.date_part(F.lit("SECOND"), F.col(ts)), F.lit("UTC"))
+
+
 def start_daily_territory_sales(
     spark: SparkSession,
     source_dir: str,
+    territories: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     lateness: str = "30 days",
@@ -426,19 +434,22 @@ def start_daily_territory_sales(
     already closed are dropped.  The Parquet file sink appends each closed
     window exactly once.
     """
-    # Watermarks need a time-zone-aware timestamp; with the session time zone
-    # at UTC (see retailspark.session) the cast keeps the stored wall-clock
-    # times and day windows start at midnight of those times.
+    # Watermarks need instants, and windows of a day start at midnight in UTC.
+    # Reading the stored times as UTC keeps days whole in any session time zone.
+    first_day = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int"))
+    names = territories.select("territory_id", "territory_name")
     windows = (
         order_stream(spark, source_dir, max_files_per_trigger)
-        .withColumn("_event_ts", F.col("order_ts").cast("timestamp"))
+        .withColumn("_event_ts", _as_utc("order_ts"))
         .withWatermark("_event_ts", lateness)
         .groupBy(F.window("_event_ts", "1 day").alias("w"), "territory_id")
         .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("total_due").alias("total_due"))
+        .join(names, "territory_id", "left")
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            first_day.cast("timestamp_ntz").alias("window_start"),
+            F.date_add(first_day, 1).cast("timestamp_ntz").alias("window_end"),
             "territory_id",
+            "territory_name",
             "order_rows",
             "total_due",
         )

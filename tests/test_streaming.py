@@ -13,6 +13,7 @@ from retailspark.sources.tables import load_tables
 from retailspark.streaming import jobs as SJ
 from tests.compare import diff_rows
 from tests.conftest import data_root
+from tests.golden import _frame, day
 from tests.streams import add_files, feed_phases
 
 BASE = "sf0.01"
@@ -119,7 +120,10 @@ def test_monthly_sales_and_tax_report_stream(spark, feed):
 
 def test_daily_windows_drop_rows_behind_the_watermark(spark, feed):
     base, parts, source, out, ckpt = feed
-    _run_in_two_phases(lambda m: SJ.start_daily_territory_sales(spark, source, out, ckpt, "30 days", m), parts, source)
+    territories = load_tables(spark, base, ("territories",)).territories
+    _run_in_two_phases(
+        lambda m: SJ.start_daily_territory_sales(spark, source, territories, out, ckpt, "30 days", m), parts, source
+    )
     windows = SJ.read_daily_territory_sales(spark, out)
     orders = load_tables(spark, base, ("sales_orders",)).sales_orders
     assert windows.count() > 0
@@ -131,3 +135,31 @@ def test_daily_windows_drop_rows_behind_the_watermark(spark, feed):
     same_window = (F.col("window_start") == F.col("_start")) & F.col("territory_id").eqNullSafe(F.col("_territory"))
     over = windows.join(exact, same_window, "left").where(F.col("n").isNull() | (F.col("order_rows") > F.col("n")))
     assert over.count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_windows_count_late_rows_within_the_allowance(spark, scratch, zone):
+    # Orders made up for the test; the allowance is 30 days.
+    batches = [
+        ["2024-03-01T00:00:00", "2024-03-01T23:59:59", "2024-04-10T12:00:00"],
+        ["2024-03-20T12:00:00", "2024-03-05T12:00:00"],  # 21 days late, and 36 days late
+        ["2024-06-30T12:00:00"],
+    ]
+    territories = _frame(spark, "territories", [{"territory_id": 1, "territory_name": "North", "country_code": "AA"}])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for number, times in enumerate(batches):
+            rows = [{"order_id": 10 * number + i, "order_ts": day(t), "territory_id": 1} for i, t in enumerate(times)]
+            _frame(spark, "sales_orders", rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            SJ.run_until_caught_up(
+                SJ.start_daily_territory_sales(spark, f"{scratch}/in", territories, f"{scratch}/out", f"{scratch}/ckpt")
+            )
+        got = SJ.read_daily_territory_sales(spark, f"{scratch}/out").orderBy("window_start").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(str(r.window_start), r.territory_name, r.order_rows) for r in got] == [
+        ("2024-03-01 00:00:00", "North", 2),
+        ("2024-03-20 00:00:00", "North", 1),
+        ("2024-04-10 00:00:00", "North", 1),
+    ]
