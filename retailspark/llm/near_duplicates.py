@@ -30,7 +30,7 @@ from retailspark.session import ensure_checkpoint_dir
 
 BANDS, BAND_SLOTS = 40, 6
 # A task compares at most two blocks of about so many shingles or members.
-BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 20, 1024
+BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 19, 1024
 _RANK_BITS = np.uint64(52)
 _TOGETHER = 1 << 16
 
@@ -76,15 +76,27 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys
 
 
-def _groups_of(sets: list[np.ndarray]) -> Iterator[slice]:
+def _groups_of(sizes: list[int]) -> Iterator[slice]:
     start = total = 0
-    for i, s in enumerate(sets):
-        total += len(s)
+    for i, size in enumerate(sizes):
+        total += size
         if total >= _TOGETHER:
             yield slice(start, i + 1)
             start, total = i + 1, 0
-    if start < len(sets):
-        yield slice(start, len(sets))
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
+def signatures_in_parts(sets: list[np.ndarray], slots: int = BANDS * BAND_SLOTS) -> np.ndarray:
+    """``signatures`` in bounded memory: a slot's least element over a set is the
+    least over the parts of the set."""
+    best = np.full((len(sets), slots), np.iinfo(np.uint64).max)
+    parts = [(i, s[at : at + _TOGETHER]) for i, s in enumerate(sets) for at in range(0, len(s), _TOGETHER)]
+    for group in _groups_of([len(part) for _, part in parts]):
+        owners, some = zip(*parts[group])
+        for i, row in zip(owners, signatures(list(some), slots)):
+            np.minimum(best[i], row, out=best[i])
+    return best
 
 
 def _sketcher(words: int):
@@ -93,12 +105,10 @@ def _sketcher(words: int):
             sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
             full = [i for i, s in enumerate(sets) if len(s)]
             nodes, keys = [None] * len(sets), [None] * len(sets)
-            some = [sets[i] for i in full]
-            for part in _groups_of(some):
-                bands = band_keys(signatures(some[part])).view(np.int64)
-                for i, row in zip(full[part], bands):
-                    keys[i] = row
-                    nodes[i] = xxhash.xxh3_64_intdigest(sets[i].tobytes()) - (1 << 63)
+            bands = band_keys(signatures_in_parts([sets[i] for i in full])).view(np.int64)
+            for i, row in zip(full, bands):
+                keys[i] = row
+                nodes[i] = xxhash.xxh3_64_intdigest(sets[i].tobytes()) - (1 << 63)
             yield record_batch(
                 id=batch.column(0),
                 text_key=batch.column(2),
@@ -125,21 +135,34 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of sorted distinct sets."""
     n = len(sets)
     values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
     shared = counts[column] > 1
     position = np.cumsum(counts > 1) - 1
     row, column = row[shared], position[column[shared]]
     by_column = np.argsort(column, kind="stable")
     row, column = row[by_column], column[by_column]
+    # Whole numbers below 2^24 are exact in single precision.
     out = np.zeros((n, n), np.float32)
-    width = 4096
+    width = 1024
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         part = slice(*np.searchsorted(column, [start, start + width]))
         held = np.zeros((n, min(width, int(column[-1]) + 1 - start)), np.float32)
         held[row[part], column[part] - start] = 1
         out += held @ held.T
     np.fill_diagonal(out, [len(s) for s in sets])
-    return out.astype(np.int64)
+    return out
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs have 100 x intersection >= ``percent`` x union."""
+    both = shared_counts(sets)
+    sizes = np.array([len(s) for s in sets])
+    linked = np.zeros(both.shape, bool)
+    for i, row in enumerate(both):
+        shared = row.astype(np.int64)
+        linked[i] = 100 * shared >= percent * (sizes[i] + sizes - shared)
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def _comparer(percent: int):
@@ -149,12 +172,7 @@ def _comparer(percent: int):
             if len(members) < 2:
                 continue
             nodes = np.array(list(members), np.int64)
-            sets = [np.frombuffer(s, np.uint64) for s in members.values()]
-            both = shared_counts(sets)
-            sizes = np.diag(both)
-            linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-            np.fill_diagonal(linked, False)
-            a, b = spanning_edges(linked)
+            a, b = spanning_edges(linked_sets([np.frombuffer(s, np.uint64) for s in members.values()], percent))
             if len(a):
                 yield record_batch(a=pa.array(nodes[a]), b=pa.array(nodes[b]))
 

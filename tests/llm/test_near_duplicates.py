@@ -82,3 +82,11 @@ def test_signature_estimates_similarity():
     assert abs((one == two).mean() - 1500 / 2500) < 0.1
     few = N.signatures([pool[:1], pool[:1], pool[1:2]], 240)
     assert (few[0] == few[1]).all() and (few < np.iinfo(np.uint64).max).all()
+
+
+def test_signature_of_a_long_set_is_the_least_of_its_parts(monkeypatch):
+    pool = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
+    sets = [pool[:10], pool[10:11], pool[11:4000], pool[4000:]]
+    whole = N.signatures(sets)
+    monkeypatch.setattr(N, "_TOGETHER", 100)
+    assert (N.signatures_in_parts(sets) == whole).all()
