@@ -132,10 +132,11 @@ def report_suite_run(
     """Build the eight reports from the raw tables and write each to its own
     table; returns the row count of every written report.
 
-    All inputs are loaded and checked before the first write.  Each report
-    overwrites its table, so a rerun after a stop leaves no duplicates.
+    All inputs are loaded and checked before the first write.  The order feed
+    is summed up once per customer and once per month, for all reports.  Each
+    report overwrites its table, so a rerun after a stop leaves no duplicates.
     """
-    tables = load_tables(spark, base_dir)
+    tables = R.with_totals(load_tables(spark, base_dir))
     written = {name: write_report(build(tables), name, database, root) for name, build in REPORTS.items()}
     frames = [
         spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")

@@ -8,7 +8,7 @@ sort key are broken by ``customer_id`` ascending so the kept rows are fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.functions.columns import ACTIVE, address_number, address_street
@@ -59,6 +59,27 @@ TAX_REPORT_COLUMNS = (
 )
 
 
+def with_totals(t: Tables) -> Tables:
+    """``t`` with its sales totals per customer and per month, each worked out
+    once and written to the checkpoint folder for all reports to read."""
+    ensure_checkpoint_dir(t.sales_orders.sparkSession)
+    return t.replace(
+        customer_totals=C.customer_sales(t.sales_orders).checkpoint(),
+        monthly_totals=S.monthly_sales(t.sales_orders, t.territories).checkpoint(),
+    )
+
+
+def _customer_sales(t: Tables) -> DataFrame:
+    return C.customer_sales(t.sales_orders) if t.customer_totals is None else t.customer_totals
+
+
+def _as_of(t: Tables) -> Column:
+    """The newest order time of all rows; orders without a customer have a total too."""
+    if t.customer_totals is None:
+        return C.as_of_value(t.sales_orders)
+    return C.as_of_value(t.customer_totals.withColumnRenamed("last_order_ts", "order_ts"))
+
+
 def _accounts_of_type(t: Tables, customer_type: str | None) -> DataFrame:
     if customer_type is None:
         return t.accounts
@@ -116,7 +137,7 @@ def rank_top_customers(t: Tables, n: int = 200) -> DataFrame:
     address lookup."""
     return (
         _profile(t, C.INDIVIDUAL)
-        .join(C.customer_sales(t.sales_orders), "customer_id", "left")
+        .join(_customer_sales(t), "customer_id", "left")
         .orderBy(*by_total_desc())
         .limit(n)
     )
@@ -125,8 +146,8 @@ def rank_top_customers(t: Tables, n: int = 200) -> DataFrame:
 def top_lapsed_customers(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 200) -> DataFrame:
     """The ``n`` highest-spending linked customers of any type whose last order
     lies more than ``days`` before the newest order."""
-    lapsed = C.customer_sales(t.sales_orders).where(
-        C.lapsed_filter("last_order_ts", C.as_of_value(t.sales_orders), days)
+    lapsed = _customer_sales(t).where(
+        C.lapsed_filter("last_order_ts", _as_of(t), days)
     )
     top, ids = _kept(_profile(t, None).join(lapsed, "customer_id").orderBy(*by_total_desc()).limit(n))
     return _with_latest_address(t, top, ids).orderBy(*by_total_desc()).limit(n).select(*_LAPSED_COLUMNS)
@@ -143,9 +164,12 @@ def customer_activity(t: Tables, days: int = C.DEFAULT_DAYS, n: int = 500) -> Da
     """
     newest_first = F.col("customer_id").desc()
     top, ids = _kept(_profile(t, C.INDIVIDUAL).orderBy(newest_first).limit(n))
-    sales = C.customer_sales(t.sales_orders.join(ids, "customer_id", "left_semi"))
+    if t.customer_totals is None:
+        sales = C.customer_sales(t.sales_orders.join(ids, "customer_id", "left_semi"))
+    else:
+        sales = t.customer_totals
     labelled = top.join(sales, "customer_id", "left").withColumn(
-        "customer_status", C.active_label(C.as_of_value(t.sales_orders), days)
+        "customer_status", C.active_label(_as_of(t), days)
     )
     return (
         _with_latest_address(t, labelled, ids)
@@ -183,8 +207,8 @@ def valuable_active_customers(
     in_group = C.latest_address_in_group(
         t.account_addresses, t.addresses, t.provinces, t.countries, t.territories, group
     ).drop("address_id")
-    as_of = C.as_of_value(t.sales_orders)
-    qualifying = C.customer_sales(t.sales_orders).where(
+    as_of = _as_of(t)
+    qualifying = _customer_sales(t).where(
         C.valuable_filter(min_total, min_orders) & (C.active_since_col(as_of, days))
     )
     return (
@@ -211,7 +235,7 @@ def top_customers_per_country(t: Tables, n: int = 10) -> DataFrame:
     ranked = Window.partitionBy("country").orderBy(*by_total_desc())
     return (
         _profile(t, C.INDIVIDUAL)
-        .join(C.customer_sales(t.sales_orders).where(F.col("total_with_tax").isNotNull()), "customer_id")
+        .join(_customer_sales(t).where(F.col("total_with_tax").isNotNull()), "customer_id")
         .join(_latest_address(t), "customer_id", "left")
         .withColumn("rank_in_country", F.row_number().over(ranked))
         .where(F.col("rank_in_country") <= n)
@@ -229,7 +253,7 @@ def customer_360(t: Tables, days: int = C.DEFAULT_DAYS) -> DataFrame:
         t.accounts.select("customer_id", "account_number", "customer_type")
         .join(person, "customer_id", "left")
         .join(_latest_address(t), "customer_id", "left")
-        .join(C.customer_sales(t.sales_orders), "customer_id", "left")
+        .join(_customer_sales(t), "customer_id", "left")
         .select(
             "customer_id",
             "account_number",
@@ -242,18 +266,18 @@ def customer_360(t: Tables, days: int = C.DEFAULT_DAYS) -> DataFrame:
             "order_count",
             "total_with_tax",
             "last_order_ts",
-            C.active_label(C.as_of_value(t.sales_orders), days),
+            C.active_label(_as_of(t), days),
         )
     )
 
 
 def country_customer_summary(t: Tables, days: int = C.DEFAULT_DAYS) -> DataFrame:
     """Per country of the latest address: accounts, active, lapsed, sales."""
-    as_of = C.as_of_value(t.sales_orders)
+    as_of = _as_of(t)
     per_customer = (
         t.accounts.select("customer_id")
         .join(_latest_address(t).select("customer_id", "country"), "customer_id", "left")
-        .join(C.customer_sales(t.sales_orders), "customer_id", "left")
+        .join(_customer_sales(t), "customer_id", "left")
     )
     return per_customer.groupBy("country").agg(
         F.count(F.lit(1)).alias("accounts"),
@@ -295,7 +319,7 @@ def address_group_moves(t: Tables, group: str = C.DEFAULT_GROUP) -> DataFrame:
 
 
 def _monthly(t: Tables, region: str | None = None, country: str | None = None) -> DataFrame:
-    monthly = S.monthly_sales(t.sales_orders, t.territories)
+    monthly = S.monthly_sales(t.sales_orders, t.territories) if t.monthly_totals is None else t.monthly_totals
     if region is not None:
         monthly = monthly.where(F.col("region") == F.lit(region))
     if country is not None:

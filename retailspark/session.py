@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and converts joins to
-# broadcast only when the measured side is small.
+# broadcast only when the measured side is small.  Streaming state, such as the
+# order revisions seen so far, lives on the executors' disks, not in their heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

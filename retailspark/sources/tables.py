@@ -10,7 +10,7 @@ loading the full declared schema costs nothing for narrow queries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -113,7 +113,11 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The ten raw tables as lazy DataFrames."""
+    """The ten raw tables as lazy DataFrames.
+
+    A job that builds several reports can add totals of ``sales_orders`` that
+    it has worked out already; reports then read those instead of the feed.
+    """
 
     accounts: DataFrame
     contacts: DataFrame
@@ -125,11 +129,14 @@ class Tables:
     territories: DataFrame
     tax_rates: DataFrame
     sales_orders: DataFrame
+    customer_totals: DataFrame | None = None
+    monthly_totals: DataFrame | None = None
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        values = {name: getattr(self, name) for name in TABLE_NAMES}
-        values.update(frames)
-        return Tables(**values)
+        """These tables with ``frames`` in place; new orders drop the totals of the old."""
+        if "sales_orders" in frames:
+            frames = {"customer_totals": None, "monthly_totals": None, **frames}
+        return replace(self, **frames)
 
 
 def load_tables(spark: SparkSession, base_dir: str, names: tuple[str, ...] = TABLE_NAMES) -> Tables:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailspark.operators import orders as O
 from retailspark.plans import jobs as J
+from retailspark.plans.reports import with_totals
 from retailspark.plans import reports as R
 from retailspark.sources.tables import TABLE_NAMES, load_tables
 from tests.conftest import data_root
@@ -68,6 +69,14 @@ def test_report_suite_counts_and_rerun(spark, scratch):
     assert rerun == counts
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_reports_from_shared_totals_are_the_same(spark, dataset):
+    tables = load_tables(spark, f"{data_root()}/{dataset}")
+    shared = with_totals(tables)
+    for name, build in J.REPORTS.items():
+        assert build(shared).collect() == build(tables).collect(), name
+
+
 def test_report_suite_fails_before_writing_without_input(spark, scratch):
     base = _copy_tables(f"{data_root()}/sf0.001", f"{scratch}/in", skip=("tax_rates",))
     with pytest.raises(Exception):
