@@ -3,11 +3,13 @@
 Candidates come from latent semantic retrieval.  Words are weighted by their
 inverse document frequency over all documents.  A randomised SVD (Halko et al.,
 "Finding structure with randomness", 2011) of the benchmark's passages, whose
-matrix products run as Spark tasks, gives the latent space; windows of every
-document are compared with the items in it by cosine.  A candidate counts as a
-leak if most of the item's words stand in the document in the item's order,
-with a lower share being enough when the item's answer, its last words, is
-there as it was.
+matrix products run as Spark tasks, gives the latent spaces.  Each space has as
+many dimensions as items, so it keeps every item whole however large the
+benchmark is, and stretches of every document are compared with the items in it.
+A candidate counts as a leak if most of the item's words stand in the document
+in the item's order, within about twice its length, with a lower share being
+enough when the item's answer, its last words, is there as it was.  The words
+must also carry part of the item's weight, so that common words alone are no leak.
 """
 
 from __future__ import annotations
@@ -17,23 +19,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.llm.batches import record_batch
-from retailspark.llm.words import codes, split_words
+from retailspark.llm.words import codes, runs_of, split_words
 
 BITS = 18
-# Windows of two steps, each sharing a step with the next.
+# Stretches of a document start at every step.
 STEP = 16
-WINDOW = 2 * STEP
-_AT_ONCE = 4096 * STEP
-RANK, EXTRA, ROUNDS = 64, 8, 2
-MIN_COSINE, MIN_REACH = 0.5, 0.4
+_AT_ONCE = 1024 * STEP
+EXTRA, ROUNDS = 8, 2
+# The share of an item's squared word weights that must be there, without and with its answer.
+MIN_REACH, MIN_REACH_WITH_ANSWER = 0.4, 0.2
 MIN_SHARE, MIN_SHARE_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 3
 # Items are searched for in groups of at most so many; each group reads the documents once.
 GROUP_ITEMS = 10_000
-_SVD_TASKS = 8
+# A latent space holds items of about so many words together, an item counting as LEAST_WORDS at least.
+SPACE_WORDS, LEAST_WORDS = 1 << 15, 1 << 7
 
 
 def _terms(word_codes: np.ndarray) -> np.ndarray:
@@ -60,14 +63,14 @@ def inverse_document_frequencies(docs: DataFrame, text_col: str = "text") -> np.
     return np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + np.float32(0.01)
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, rank: int) -> np.ndarray:
     """Right singular vectors of the TF-IDF matrix of ``passages``, whose first
     column is a text: one row per term of ``used``, one column per dimension."""
     context = passages.sparkSession.sparkContext
-    spread = passages.repartition(_SVD_TASKS)
+    together = passages.coalesce(1)  # a space has few passages, and each task returns a whole matrix
 
     def times(basis: np.ndarray) -> np.ndarray:
-        """A'A times the basis; each task sums over its passages."""
+        """A'A times the basis; a task sums over its passages."""
         sent = context.broadcast((used, weights[used], basis))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +85,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, ran
                     total[at] += np.outer(row, row @ by_term[at])
             yield record_batch(total=pa.array([total.tobytes()], pa.binary()))
 
-        parts = spread.mapInArrow(multiply, "total binary").toLocalIterator()
+        parts = together.mapInArrow(multiply, "total binary").toLocalIterator()
         return sum(np.frombuffer(p["total"], np.float64).reshape(basis.shape) for p in parts)
 
     columns = min(rank + EXTRA, len(used))
@@ -126,46 +129,85 @@ class Item:
         return share if there else 0.0
 
 
-class Search:
-    """What tasks need to look for a group of items in a text."""
+class Space:
+    """Items in a latent space that keeps each of them whole."""
 
-    def __init__(self, items: list[Item], weights: np.ndarray, used: np.ndarray, space: np.ndarray):
-        self.items = items
+    def __init__(self, first: int, items: list[Item], weights: np.ndarray, used: np.ndarray, space: np.ndarray):
+        self.first = first
         self.slot = np.full(1 << BITS, len(used), np.int32)
         self.slot[used] = np.arange(len(used))
         self.loads = np.vstack([space * weights[used, None], np.zeros(space.shape[1])]).astype(np.float32)
-        slots = [self.slot[_terms(np.array(i.words, np.uint64))] for i in items]
-        latent = np.array([self.loads[s].sum(axis=0) for s in slots])
-        lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
-        self.latent = latent / lengths[:, None]
-        # How far a window must reach in an item's direction to hold its share of the item.
-        self.least_reach = MIN_REACH * lengths * [min(1, WINDOW / len(s)) for s in slots]
+        terms = [_terms(np.array(i.words, np.uint64)) for i in items]
+        self.latent = np.array([self.loads[self.slot[t]].sum(axis=0) for t in terms])
+        self.squares = np.array([(weights[t].astype(float) ** 2).sum() for t in terms])
+        # Any part of a text of twice an item's length lies in one stretch of so many steps.
+        self.steps = np.array([-(-2 * len(t) // STEP) + 1 for t in terms])
+
+    def candidates(self, terms: np.ndarray, answered: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``(item number, first word, end, cosine)`` of the stretches of a text
+        that may hold an item; ``answered`` are the items whose answer is there."""
+        slots = self.slot[terms]
+        parts = []
+        for at in range(0, len(slots), _AT_ONCE):
+            loads = self.loads[slots[at : at + _AT_ONCE]]
+            parts.append(np.add.reduceat(loads, np.arange(0, len(loads), STEP)))
+        latent = np.concatenate(parts)
+        # Rounding must not hide an item that is just there.
+        least = np.where(answered, MIN_REACH_WITH_ANSWER, MIN_REACH) * self.squares * 0.999 - 1e-6
+        reach = latent @ self.latent.T
+        # Reaches are never negative, so only items that the whole text reaches can be in a stretch.
+        near = np.flatnonzero(reach.sum(axis=0) >= least)
+        for steps in np.unique(self.steps[near]):
+            own = near[self.steps[near] == steps]
+            sums = np.cumsum(reach[:, own], axis=0, dtype=float)
+            count = min(steps, len(sums))
+            sums = np.vstack([sums[count - 1 : count], sums[count:] - sums[:-count]])
+            for start, n in zip(*np.nonzero(sums >= least[own])):
+                item, whole = own[n], latent[start : start + count].sum(axis=0)
+                lengths = np.linalg.norm(whole) * np.linalg.norm(self.latent[item])
+                yield self.first + int(item), start * STEP, (start + count) * STEP, float(sums[start, n] / max(lengths, 1e-12))
+
+
+class Search:
+    """What tasks need to look for a group of items in a text."""
+
+    def __init__(self, items: list[Item], spaces: list[Space]):
+        self.items, self.spaces = items, spaces
+        answers = [runs_of(np.array(i.words[-ANSWER_WORDS:], np.uint64), min(ANSWER_WORDS, len(i.words)))[0] for i in items]
+        self.answers, self.answer_of = np.unique(np.array(answers, np.uint64), return_inverse=True)
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
         """``{item number: (cosine, share)}`` for the items found in a text."""
         words = codes(split_words(text))
         if not len(words):
             return {}
-        slots = self.slot[_terms(words)]
-        parts = []
-        for at in range(0, len(slots), _AT_ONCE):
-            loads = self.loads[slots[at : at + _AT_ONCE]]
-            parts.append(np.add.reduceat(loads, np.arange(0, len(loads), STEP)))
-        steps = np.concatenate(parts)
-        latent = steps[:-1] + steps[1:] if len(steps) > 1 else steps
-        reach = latent @ self.latent.T
-        cosines = reach / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        answered = np.isin(self.answers, runs_of(words, ANSWER_WORDS))[self.answer_of]
+        terms = _terms(words)
         found: dict[int, tuple[float, float]] = {}
-        for window, item in zip(*np.nonzero((cosines >= MIN_COSINE) & (reach >= self.least_reach))):
-            length = len(self.items[item].words)
-            start = window * STEP
-            region = words[max(0, start - length) : start + WINDOW + length].tolist()
-            share = self.items[item].share_in(region)
-            if share:
-                found[item] = max(found.get(item, (0.0, 0.0)), (float(cosines[window, item]), share))
+        for space in self.spaces:
+            there = answered[space.first : space.first + len(space.latent)]
+            for item, start, end, cosine in space.candidates(terms, there):
+                share = self.items[item].share_in(words[start:end].tolist())
+                if share:
+                    best = max((share, cosine), found.get(item, (0.0, 0.0))[::-1])
+                    found[item] = best[::-1]
         return found
 
 
+def _search(spark: SparkSession, questions: list[Row], weights: np.ndarray) -> Search:
+    """The search for all items of ``questions``."""
+    rows = sorted(((Item.of(r["item_id"], r["text"]), r["text"]) for r in questions), key=lambda r: len(r[0].words))
+    items = [item for item, _ in rows]
+    number = np.cumsum([max(LEAST_WORDS, len(i.words)) for i in items]) // SPACE_WORDS
+    spaces = []
+    for own in np.split(np.arange(len(items)), np.flatnonzero(np.diff(number)) + 1):
+        members = [items[i] for i in own]
+        used = np.unique(_terms(np.array([w for i in members for w in i.words], np.uint64)))
+        texts = spark.createDataFrame([(rows[i][1],) for i in own], "text string")
+        spaces.append(Space(int(own[0]), members, weights, used, latent_space(texts, weights, used, len(own))))
+    return Search(items, spaces)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, item_id, cosine, share)``: one row per row of ``docs`` and
     benchmark item that it holds; ``share`` is how much of the item is there.
@@ -183,12 +225,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     result = docs.sparkSession.createDataFrame([], schema)
     for group in range(groups):
         # Each group has about GROUP_ITEMS items, so what is sent to the tasks is bounded.
-        own = questions.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(groups)) == group)
-        items = [Item.of(r["item_id"], r["text"]) for r in own.collect()]
-        if not items:
+        own = questions.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(groups)) == group).collect()
+        if not own:
             continue
-        used = np.unique(_terms(np.array([w for i in items for w in i.words], np.uint64)))
-        search = Search(items, weights, used, latent_space(own, weights, used))
+        search = _search(docs.sparkSession, own, weights)
         result = result.unionByName(texts.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(search)), schema))
     return result.withColumnRenamed("id", id_col)
 

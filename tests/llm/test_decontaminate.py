@@ -54,6 +54,28 @@ def test_finds_planted_items(spark):
     assert sum(r.doc_id == 1003 for r in found) == 2
 
 
+def test_finds_short_items_and_paraphrases_of_a_large_benchmark(spark):
+    rng = random.Random(8)
+    items = [_prose(rng, rng.choice([12, 15, 20, 40])) for _ in range(2000)]
+    docs, want = [], set()
+    for i in range(600):
+        planted = list(items[i])
+        if i % 3:  # a paraphrase that keeps 60 to 70 percent of the words and the answer
+            kept = -(-len(planted) * (6 + i % 2) // 10)
+            for at in rng.sample(range(len(planted) - 3), len(planted) - kept):
+                planted[at] = f"p{rng.randrange(9999)}"
+        words = _prose(rng, 300)
+        at = rng.randrange(len(words))
+        docs.append((i, " ".join(words[:at] + planted + words[at:])))
+        want.add((i, i))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in D.find_leaks(table, benchmark).collect()}
+    assert want <= found
+    # Short items of mostly common words can stand in a text by chance.
+    assert len(found - want) <= 6
+
+
 def test_latent_space_spans_the_largest_directions(spark):
     rng = random.Random(1)
     texts = [" ".join(f"t{rng.randrange(5) + 5 * (i % 4)}" for _ in range(20)) for i in range(60)]
