@@ -20,6 +20,10 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+# Words, camel-case names and numbers, alone or joined by signs.  A piece that mixes
+# digits with letters, or is as long as a token, may be a key and is not among them.
+_PIECE = "(?:[A-Z]{1,15}|[A-Z]?[a-z]{1,15}(?:[A-Z][a-z]{2,15})*|[0-9]{1,15})"
+PLAIN = f"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{8}}){_PIECE}(?:[+/_-]+{_PIECE})*(?![A-Za-z0-9+/_-])"
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
 # A token is random when its log-likelihood ratio reaches both, in nats.
@@ -92,21 +96,25 @@ def _pair_codes(token: Column) -> Column:
 
 
 def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Training samples ``(token, is_random)`` from texts: long tokens, labelled
-    random when they are the secret part of a known credential form."""
+    """Training samples ``(token, is_random)`` from texts: long tokens in the
+    secret part of a known credential form are random, and plain words and names
+    elsewhere are ordinary.  Other tokens may be bare secrets, so they are no
+    samples of either."""
     text = F.col(text_col)
-
-    def found(pattern: str, group: int = 0) -> Column:
-        return F.when(_has(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).otherwise(
-            F.array().cast("array<string>")
-        )
-
-    known = F.concat(found(ASSIGN, 2), found(ACCESS), found(HEX))
-    return (
-        docs.select(known.alias("known"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)).alias("tokens"))
-        .select("known", F.explode("tokens").alias("token"))
-        .select("token", F.array_contains("known", F.col("token")).alias("is_random"))
-    )
+    known, rest = [], text
+    for pattern, group in ((ASSIGN, 2), (ACCESS, 0), (HEX, 0)):
+        there = _has(text, pattern)
+        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        known.append(F.when(there, found).otherwise(F.array().cast("array<string>")))
+        rest = F.when(there, F.regexp_replace(rest, pattern, " ")).otherwise(rest)
+    secret = F.flatten(F.transform(F.concat(*known), lambda k: F.regexp_extract_all(k, F.lit(TOKEN), F.lit(0))))
+
+    def labelled(tokens: Column, is_random: bool) -> Column:
+        return F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(is_random).alias("is_random")))
+
+    plain = F.regexp_extract_all("rest", F.lit(PLAIN), F.lit(0))
+    parts = docs.select(secret.alias("secret"), rest.alias("rest"))
+    return parts.select(F.inline(F.concat(labelled(F.col("secret"), True), labelled(plain, False))))
 
 
 def fit_markov(samples: DataFrame) -> list[float]:

@@ -57,6 +57,23 @@ def test_random_strings_are_told_from_identifiers(spark, model):
     assert all(found[i] == [(2, 2 + len(strings[i]))] for i in caught)
 
 
+def test_bare_keys_are_found_where_most_long_tokens_are_such_keys(spark):
+    rng = random.Random(6)
+    prose = "The request handler reads every configured table before counting customer records"
+    texts = [f"{prose} {_secret(rng, 32)} done" for _ in range(600)]
+    texts += [f"{prose} password={_secret(rng)} and src/main/{rng.choice(['userNameIndex', 'order_table_count'])}" for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = S.find_secrets(docs, S.fit_markov(S.labelled_tokens(docs))).collect()
+    assert sum(len(r.random) == 1 for r in found if r.doc_id < 600) >= 590
+    assert not any(r.random for r in found if r.doc_id >= 600)
+
+
+def test_all_tokens_of_a_known_secret_are_random_samples(spark):
+    parts = ["eyJhbGciOiJIUzI1NiJ9", "eyJzdWIiOiIxMjM0NTY3ODkwIn0", "Q7x2Lm9Zp4Rt8Vn1Kc6W"]
+    docs = spark.createDataFrame([(1, f"token={'.'.join(parts)} api_key={parts[2]}== x")], "doc_id long, text string")
+    assert [tuple(r) for r in S.labelled_tokens(docs).collect()] == [(p, True) for p in [*parts, parts[2]]]
+
+
 def test_redaction_hides_secrets_only(spark, model):
     rng = random.Random(4)
     secret = _secret(rng)
