@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,16 @@ def write_table(
     table: str,
     root: str | None = None,
     partition_by: tuple[str, ...] = (),
+    managed: bool = False,
 ) -> str:
     """Overwrite ``database.table`` with ``df``; returns the qualified name.
 
-    The table is managed, unless ``root`` names another place for its data or
-    the catalog has forgotten a table whose data is still in the warehouse, as
-    a session without a metastore does.  That data is then overwritten in place.
+    The table is managed unless ``root`` names another place for its data.  A
+    session without a metastore starts with an empty catalog over a warehouse
+    that still holds earlier data.  The table then overwrites its old folder in
+    place, as an external one; with ``managed`` it stays managed, and the
+    database moves to a fresh folder, since only Spark's catalog may clear the
+    old one.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -72,9 +77,14 @@ def write_table(
         try:
             writer.saveAsTable(name)
             return name
-        except AnalysisException as error:
+        except PySparkException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
+    if managed and not root:
+        fresh = f"{_warehouse(spark)}/{database}.db/{uuid.uuid4()}"
+        spark.sql(f"ALTER DATABASE `{database}` SET LOCATION '{fresh}'")
+        writer.saveAsTable(name)
+        return name
     writer.option("path", table_location(spark, database, table, root)).saveAsTable(name)
     return name
 
@@ -115,7 +125,7 @@ def load_raw_tables(
     type mismatch fails the job without partial output.
     """
     tables = load_tables(spark, base_dir)
-    names = {name: write_table(getattr(tables, name), database, name, root) for name in TABLE_NAMES}
+    names = {name: write_table(getattr(tables, name), database, name, root, managed=True) for name in TABLE_NAMES}
     frames = [table_key_stats(name, spark.table(names[name])) for name in TABLE_NAMES]
     result = frames[0]
     for frame in frames[1:]:
