@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm import bpe, decontaminate, near_duplicates, quality, repeats, secrets, shards, toxicity, vectors
+from retailspark.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    exact_duplicates,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    shards,
+    toxicity,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -110,3 +122,13 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document without passages of 400 bytes that occur twice."""
     return repeats.remove_repeats(_table(spark, base_dir, "documents")).drop("kept")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the word use of each source is from that of the others of its language."""
+    return divergence.source_divergences(_table(spark, base_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with the same text, white space aside."""
+    return exact_duplicates.duplicate_groups(_table(spark, base_dir, "documents"))
