@@ -22,8 +22,9 @@ HEX = "[0-9a-f]{24,}"
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 # Words, camel-case names and numbers, alone or joined by signs.  A piece that mixes
 # digits with letters, or is as long as a token, may be a key and is not among them.
-_PIECE = "(?:[A-Z]{1,15}|[A-Z]?[a-z]{1,15}(?:[A-Z][a-z]{2,15})*|[0-9]{1,15})"
-PLAIN = f"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{8}}){_PIECE}(?:[+/_-]+{_PIECE})*(?![A-Za-z0-9+/_-])"
+# The groups never give a match back: doing so takes a stack frame for each one.
+_PIECE = "(?:[A-Z]{1,15}+(?![a-z])|[A-Z]?[a-z]{1,15}+(?:[A-Z][a-z]{2,15}+)*+|[0-9]{1,15}+)"
+PLAIN = f"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{8}}){_PIECE}(?:[+/_-]++{_PIECE})*+(?![A-Za-z0-9+/_-])"
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
 # A token is random when its log-likelihood ratio reaches both, in nats.

@@ -91,3 +91,12 @@ def test_no_samples_and_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert S.find_secrets(docs, [0.0] * 96**2).collect() == []
     assert S.labelled_tokens(docs).collect() == []
+
+
+def test_long_joined_words_are_read(spark):
+    # Made-up slugs and camel-case names of a million characters.
+    texts = ["ab-" * 350_000 + "ab", "Abcd" * 250_000, "see srcMain/FooBar_INDEX-12 or Mixed1Up_name and FOobar_name"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    samples = S.labelled_tokens(docs).collect()
+    assert sorted(tuple(r) for r in samples) == sorted([(texts[0], False), (texts[1], False), ("srcMain/FooBar_INDEX-12", False)])
+    assert [r.known + r.random for r in S.find_secrets(docs, [0.0] * 96**2).collect()] == [[]] * 3
