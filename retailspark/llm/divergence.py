@@ -27,6 +27,8 @@ SCALE_STEPS, STEP = 3, 1000  # shares are in units of 1 / 1000**3
 PRIOR = 5
 # Counts that a task holds before it sends its stripes on.
 MAX_CELLS = 200_000
+# Parts into which the terms of a language are dealt.
+PARTS = 64
 # Numbers in one block of terms x sources.
 _BLOCK = 1_000_000
 # Letters stay (A-Z as a-z), and so does every byte of a non-ASCII character.
@@ -186,7 +188,8 @@ def source_divergences(
 
     found = (
         kept.where(~named)
-        .join(groups, "lang")
+        .withColumn("part", F.pmod(F.hash("term"), F.lit(PARTS)))
+        .join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["lang", "part"])
         .select("lang", "term", "sources", "totals", "v")
         .mapInArrow(diverge, "lang string, source string, part string, item string, value long")
     )
