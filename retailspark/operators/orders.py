@@ -73,7 +73,7 @@ def revision_changes(orders: DataFrame) -> DataFrame:
     )
 
 
-def _unknown(orders: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def unknown_ids(orders: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """The distinct ids of the feed that ``parent`` lacks, flagged true."""
     ids = orders.select(key).where(F.col(key).isNotNull()).distinct()
     return ids.join(parent.select(key), key, "left_anti").withColumn(flag, F.lit(True))
@@ -85,8 +85,8 @@ def classify_orders(orders: DataFrame, accounts: DataFrame, territories: DataFra
     The feed is joined with its few unknown ids, found from its distinct ids,
     so no join needs all accounts and no row is lost or repeated.
     """
-    flagged = orders.join(_unknown(orders, accounts, "customer_id", "_unknown_customer"), "customer_id", "left").join(
-        _unknown(orders, territories, "territory_id", "_unknown_territory"), "territory_id", "left"
+    flagged = orders.join(unknown_ids(orders, accounts, "customer_id", "_unknown_customer"), "customer_id", "left").join(
+        unknown_ids(orders, territories, "territory_id", "_unknown_territory"), "territory_id", "left"
     )
     reason: Column = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))

@@ -19,13 +19,16 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailspark.operators import history as H
 from retailspark.operators import orders as O
+from retailspark.operators import warehouse as W
 from retailspark.plans import reports as R
 from retailspark.operators.quality import table_key_stats
 from retailspark.sources.tables import TABLE_NAMES, Tables, load_tables, struct_of
 
 RAW_DATABASE = "retail_raw"
 REPORT_DATABASE = "retail_reports"
+WAREHOUSE_DATABASE = "retail_warehouse"
 
 # The eight customer and sales reports run by the report suite, in order.
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -133,6 +136,47 @@ def load_raw_tables(
     return result
 
 
+# --- sales warehouse ----------------------------------------------------------------
+
+
+def sales_star_schema(tables: Tables, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Write the order facts and their customer, address, territory and date
+    dimensions as five tables; returns the facts with NULL for unknown keys.
+
+    In the written facts those keys name the unknown member, so that an inner
+    join with all dimensions keeps every order once.
+    """
+    keys = ("customer_id", "address_id", "territory_id")
+    facts = W.order_facts(tables).withColumns({k: F.coalesce(k, F.lit(W.UNKNOWN).cast("long")) for k in keys})
+    written = facts.sparkSession.table(write_table(facts, database, "fact_orders"))
+    dimensions = {
+        "dim_customer": W.with_unknown(tables.accounts, "customer_id"),
+        "dim_address": W.with_unknown(W.usable_addresses(tables.addresses, tables.provinces, tables.countries), "address_id"),
+        "dim_territory": W.with_unknown(tables.territories, "territory_id"),
+        "dim_date": W.calendar(F.min("order_date"), F.max("order_date"), written),
+    }
+    for name, members in dimensions.items():
+        write_table(members, database, name)
+    return written.withColumns({k: F.nullif(k, F.lit(W.UNKNOWN).cast("long")) for k in keys})
+
+
+def customer_monthly_snapshots(tables: Tables, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Write the month-end history of all customers, one partition per month, and return it."""
+    history = H.customer_monthly_snapshots(tables.sales_orders)
+    # Rebalancing gives each month few files and splits the large ones.
+    name = write_table(history.hint("rebalance", "month"), database, "customer_monthly_snapshots", partition_by=("month",))
+    return history.sparkSession.table(name).select(*history.columns)
+
+
+def repaired_order_feed(tables: Tables, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Write the order feed with repaired territories, which every sales report
+    can read in place of ``sales_orders``; returns where each territory comes from."""
+    repaired = published(W.repaired_territories(tables), "sales_orders_with_territory", database=database)
+    return repaired.select(
+        "order_id", "revision_number", "customer_id", "order_ts", "total_due", "stored_territory_id", "territory_id", "territory_source"
+    )
+
+
 # --- report suite ------------------------------------------------------------------
 
 
@@ -329,7 +373,11 @@ __all__ = [
     "export_monthly_sales",
     "load_raw_tables",
     "merge_order_batches",
+    "WAREHOUSE_DATABASE",
+    "customer_monthly_snapshots",
     "published",
+    "repaired_order_feed",
+    "sales_star_schema",
     "report_suite_run",
     "table_location",
     "validated_orders",

@@ -14,11 +14,13 @@ from retailspark.operators import approx as A
 from retailspark.operators import cohorts as K
 from retailspark.operators import customers as C
 from retailspark.operators import graph as G
+from retailspark.operators import history as H
 from retailspark.operators import models as M
 from retailspark.operators import orders as O
 from retailspark.operators import quality as DQ
 from retailspark.operators import sales as S
 from retailspark.operators import tax as X
+from retailspark.operators import warehouse as W
 from retailspark.plans import jobs as J
 from retailspark.plans import reports as R
 from retailspark.sources.tables import Tables, load_tables
@@ -287,6 +289,29 @@ def late_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.late_orders(_orders(spark, base_dir))
 
 
+# --- warehouse and history ---------------------------------------------------------
+
+
+def sales_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.sales_star_schema(_tables(spark, base_dir, "sales_orders", "accounts", "territories", *_GEOGRAPHY))
+
+
+def province_tax_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.province_tax_reconciliation(_tables(spark, base_dir, "sales_orders", "tax_rates", *_GEOGRAPHY))
+
+
+def repair_order_territories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.repaired_order_feed(_tables(spark, base_dir, "sales_orders", "accounts", "territories", *_GEOGRAPHY))
+
+
+def monthly_sales_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.monthly_sales_restatements(_orders(spark, base_dir))
+
+
+def customer_monthly_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.customer_monthly_snapshots(_tables(spark, base_dir, "sales_orders"))
+
+
 # --- data quality ----------------------------------------------------------------
 
 
