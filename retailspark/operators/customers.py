@@ -22,6 +22,7 @@ from retailspark.functions.columns import (
     days_before,
     full_name,
     money_3,
+    month_end,
 )
 
 IDENTITY_COLUMNS = (
@@ -182,6 +183,28 @@ def lapsed_customers(orders: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     )
 
 
+def customer_reactivations(orders: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Orders that follow the customer's one before by more than ``days`` x 24 hours,
+    with the time of that one.
+
+    ``days`` is at least 31, so no such gap lies within a month; a customer's
+    first and last order of each month tell all of them.
+    """
+    if days < 31:
+        raise ValueError("days must be at least 31")
+    months = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_end("order_ts").alias("_month"))
+        .agg(F.min("order_ts").alias("order_ts"), F.max("order_ts").alias("_last"))
+    )
+    before = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_month"))
+    return (
+        months.withColumn("previous_order_ts", before)
+        .where(days_after("previous_order_ts", days) < F.col("order_ts"))
+        .select("customer_id", "order_ts", "previous_order_ts")
+    )
+
+
 def activity_status(accounts: DataFrame, orders: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Every account labelled Active or Inactive against the newest order."""
     last = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
@@ -277,6 +300,7 @@ __all__ = [
     "as_of_value",
     "countries_in_group",
     "customer_profile",
+    "customer_reactivations",
     "customer_sales",
     "customers_without_address",
     "customers_without_orders",

@@ -74,6 +74,10 @@ def lapsed_customers(spark: SparkSession, base_dir: str, days: int = C.DEFAULT_D
     return C.lapsed_customers(_tables(spark, base_dir, "sales_orders").sales_orders, days)
 
 
+def customer_reactivations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.customer_reactivations(_orders(spark, base_dir))
+
+
 def activity_status(spark: SparkSession, base_dir: str, days: int = C.DEFAULT_DAYS) -> DataFrame:
     t = _tables(spark, base_dir, "accounts", "sales_orders")
     return C.activity_status(t.accounts, t.sales_orders, days)

@@ -99,7 +99,7 @@ def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return reader.parquet(source_dir)
 
 
-def _start(
+def start_query(
     df: DataFrame,
     checkpoint_dir: str,
     sink: Callable[[DataFrame, int], None],
@@ -150,7 +150,7 @@ def start_customer_sales(
             batch_id,
         )
 
-    return _start(state, f"{checkpoint_dir}/customer_sales", sink)
+    return start_query(state, f"{checkpoint_dir}/customer_sales", sink)
 
 
 # --- newest order time --------------------------------------------------------------
@@ -166,7 +166,7 @@ def start_latest_order_date(
     """The newest order time seen; a maximum in state, so it never decreases."""
     state = order_stream(spark, source_dir, max_files_per_trigger).agg(F.max("order_ts").alias("as_of"))
     table = latest_order_table(out_dir)
-    return _start(state, f"{checkpoint_dir}/latest_order_date", table.write, output_mode="complete")
+    return start_query(state, f"{checkpoint_dir}/latest_order_date", table.write, output_mode="complete")
 
 
 # --- current orders and repeats ---------------------------------------------------------
@@ -188,7 +188,7 @@ def start_current_orders(
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(O.current_orders(batch), batch_id)
 
-    return _start(
+    return start_query(
         order_stream(spark, source_dir, max_files_per_trigger), f"{checkpoint_dir}/current_orders", sink, "append"
     )
 
@@ -254,7 +254,7 @@ def start_order_validation(
         finally:
             batch.unpersist()
 
-    return _start(stream, f"{checkpoint_dir}/order_validation", sink, "append")
+    return start_query(stream, f"{checkpoint_dir}/order_validation", sink, "append")
 
 
 # --- activity labels ------------------------------------------------------------------------
@@ -306,7 +306,7 @@ def start_activity_status(
         )
         statuses.upsert(changed.select(*STATUS_SCHEMA.fieldNames()), batch_id)
 
-    return _start(last, f"{checkpoint_dir}/activity_status", sink)
+    return start_query(last, f"{checkpoint_dir}/activity_status", sink)
 
 
 # --- late rows ------------------------------------------------------------------------------
@@ -336,7 +336,7 @@ def start_late_order_audit(
         )
     )
     table = late_audit_table(out_dir)
-    return _start(state, f"{checkpoint_dir}/late_order_audit", table.upsert)
+    return start_query(state, f"{checkpoint_dir}/late_order_audit", table.upsert)
 
 
 # --- monthly sales and the tax report ------------------------------------------------------
@@ -396,7 +396,7 @@ def start_monthly_sales(
             report.write(ranked.join(stats, "country_code", "left").select(*TAX_REPORT_COLUMNS), batch_id)
 
     stream = order_stream(spark, source_dir, max_files_per_trigger)
-    return _start(stream, f"{checkpoint_dir}/monthly_sales", sink, "append")
+    return start_query(stream, f"{checkpoint_dir}/monthly_sales", sink, "append")
 
 
 def read_tax_report(spark: SparkSession, out_dir: str) -> DataFrame:
