@@ -19,8 +19,10 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailspark.operators import contacts as N
 from retailspark.operators import history as H
 from retailspark.operators import orders as O
+from retailspark.operators import pseudonyms as P
 from retailspark.operators import warehouse as W
 from retailspark.plans import reports as R
 from retailspark.operators.quality import table_key_stats
@@ -29,6 +31,7 @@ from retailspark.sources.tables import TABLE_NAMES, Tables, load_tables, struct_
 RAW_DATABASE = "retail_raw"
 REPORT_DATABASE = "retail_reports"
 WAREHOUSE_DATABASE = "retail_warehouse"
+EXPORT_DATABASE = "retail_export"
 
 # The eight customer and sales reports run by the report suite, in order.
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -177,6 +180,26 @@ def repaired_order_feed(tables: Tables, database: str = WAREHOUSE_DATABASE) -> D
     )
 
 
+# --- contacts and exports -------------------------------------------------------------
+
+
+def merge_duplicate_contacts(tables: Tables, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Write one contact per person and the account links that point at them; returns the contacts."""
+    people = published(N.merged_contacts(tables.contacts, tables.account_contacts), "merged_contacts", database=database)
+    write_table(N.merged_links(tables.account_contacts, tables.contacts, people), database, "merged_account_contacts")
+    return people
+
+
+def pseudonymized_export(tables: Tables, key: bytes, database: str = EXPORT_DATABASE) -> DataFrame:
+    """Write copies of all ten tables that name no person; returns that of the order feed.
+
+    The same key gives the same tokens in every run.  It is part of no table,
+    plan or log.
+    """
+    written = {name: write_table(copy, database, name) for name, copy in P.pseudonymized(tables, key).items()}
+    return tables.sales_orders.sparkSession.table(written["sales_orders"])
+
+
 # --- report suite ------------------------------------------------------------------
 
 
@@ -375,6 +398,8 @@ __all__ = [
     "merge_order_batches",
     "WAREHOUSE_DATABASE",
     "customer_monthly_snapshots",
+    "merge_duplicate_contacts",
+    "pseudonymized_export",
     "published",
     "repaired_order_feed",
     "sales_star_schema",

@@ -7,9 +7,13 @@ Only the tables a query reads are loaded; the rest of the bundle is empty.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailspark.operators import anomalies as Y
 from retailspark.operators import approx as A
 from retailspark.operators import cohorts as K
 from retailspark.operators import customers as C
@@ -316,6 +320,10 @@ def customer_monthly_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.customer_monthly_snapshots(_tables(spark, base_dir, "sales_orders"))
 
 
+def order_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Y.order_anomaly_scores(_orders(spark, base_dir))
+
+
 # --- data quality ----------------------------------------------------------------
 
 
@@ -390,6 +398,17 @@ def duplicate_contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.duplicate_contacts(_tables(spark, base_dir, "contacts").contacts)
 
 
+def merge_duplicate_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.merge_duplicate_contacts(_tables(spark, base_dir, "contacts", "account_contacts"))
+
+
+def pseudonymized_export(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """The export under ``key``, else under the one in RETAILSPARK_EXPORT_KEY, else
+    under a new random key, whose tokens match no other run."""
+    key = key or os.environ.get("RETAILSPARK_EXPORT_KEY", "").encode() or secrets.token_bytes(32)
+    return J.pseudonymized_export(load_tables(spark, base_dir), key)
+
+
 # --- approximate and sampled figures -------------------------------------------------
 
 
