@@ -20,7 +20,7 @@ from retailspark.session import ensure_checkpoint_dir
 def drop_junk(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that are more likely readable than junk."""
     model = queries.quality_model(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return quality.with_tails(docs, model).where(F.col("tails")[0] >= 0.5).select(docs.columns)
+    return docs.where(quality.text_tails(F.col("text"), model)[0] >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,7 +41,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids per document, and a digest of the text they decode to."""
-    encoded = bpe.encode_texts(docs, queries.word_bpe_file())
+    ensure_checkpoint_dir(spark)
+    # Written in between, so that a task needs one Python worker at a time.
+    encoded = bpe.encode_texts(docs, queries.word_bpe_file()).checkpoint()
     decoded = bpe.decode_ids(encoded, queries.word_bpe_file())
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -55,12 +57,33 @@ STAGES = [
 ]
 
 
+# Texts go to Python workers in batches of at most so many rows and bytes; workers
+# keep the memory of their largest batch from one stage to the next.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+# Writers and readers of long texts hold a row group at a time.
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of the documents of ``base_dir`` that every stage keeps."""
+    before = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    try:
+        for name, limit in BATCH_LIMITS.items():
+            spark.conf.set(name, limit)
+        return _run_stages(spark, base_dir)
+    finally:
+        for name, limit in before.items():
+            spark.conf.set(name, limit)
+
+
+def _run_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, base_dir).write.parquet(path)
+        stage(spark, docs, base_dir).write.options(**FILE_OPTIONS).parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -16,6 +16,7 @@ pair outside the window as it was.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -31,7 +32,8 @@ from retailspark.llm.batches import record_batch, sorted_runs
 
 # Texts up to this length are encoded whole; longer ones in leaves of about this length.
 LEAF_CHARS = 1 << 16
-_REMEMBERED_WORDS = 150_000
+# Words met lately are remembered in two lots of this size; the older one goes at once.
+_REMEMBERED_WORDS = 75_000
 _TEXTS_AT_ONCE = 128
 _TEXT, _PIECES, _INNER, _END = range(4)
 
@@ -47,7 +49,7 @@ class Encoder:
         if not whole or whole != self._ids("ab") + self._ids("12") + self._ids("<c>") or self._ids(" "):
             raise ValueError("the tokenizer must drop white space and never merge across it")
         self.definition = definition
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._inner: BPE | None = None
 
@@ -58,11 +60,22 @@ class Encoder:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys()) if words else []
+            self.known, self.older = {}, self.known
+        known, older, new = self.known, self.older, []
+        for word in set().union(*words):
+            if word not in known:
+                if (ids := older.get(word)) is None:
+                    new.append(word)
+                else:
+                    known[word] = ids
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        return [b"".join(map(known.__getitem__, w)) for w in words]
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def piece(self, piece: str, ends: bool = True) -> list[int]:
         """Ids of a piece in the model's alphabet, or of a part that does not end one."""
@@ -150,6 +163,8 @@ _encoders: dict[str, Encoder] = {}
 def encoder(definition: str) -> Encoder:
     """The worker's encoder, kept from one task to the next."""
     if definition not in _encoders:
+        # Spark runs a task per core; threads of their own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders.clear()
         _encoders[definition] = Encoder(definition)
     return _encoders[definition]
@@ -164,7 +179,7 @@ def _tasks(definition: Callable[[], str], leaf_chars: int):
                 yield record_batch(id=part.column(0), token_ids=pa.array(ids, pa.binary()))
         # Workers live on after a task; other jobs need their memory.
         for used in _encoders.values():
-            used.known.clear()
+            used.forget()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

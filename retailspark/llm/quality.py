@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.llm.batches import record_batch
@@ -148,15 +148,15 @@ def quality_grades(docs: DataFrame, model: CumulativeLink, id_col: str = "doc_id
 
 def with_tails(docs: DataFrame, model: CumulativeLink, text_col: str = "text") -> DataFrame:
     """``docs`` with the ``tails`` of each text; a column of that name is replaced."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("tails")
-    at = kept.columns.index(text_col)
-
-    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tails = [sent.value.tails(t) for t in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(tails, pa.list_(pa.float64()))], names=[*batch.schema.names, "tails"]
-            )
-
-    return kept.mapInArrow(grade, kept.withColumn("tails", F.array().cast("array<double>")).schema)
+    return docs.withColumn("tails", text_tails(F.col(text_col), model))
+
+
+def text_tails(text: Column, model: CumulativeLink) -> Column:
+    """The chances that a text has at least grade 1, 2 and so on."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def grade(texts: pa.Array) -> pa.Array:
+        return pa.array([sent.value.tails(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+
+    return grade(text)
