@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.operators import contacts as N
+from retailspark.operators import customers as C
 from retailspark.operators import history as H
 from retailspark.operators import orders as O
 from retailspark.operators import pseudonyms as P
 from retailspark.operators import warehouse as W
 from retailspark.plans import reports as R
 from retailspark.operators.quality import table_key_stats
+from retailspark.sources.keyed import KeyedTable
 from retailspark.sources.tables import TABLE_NAMES, Tables, load_tables, struct_of
 
 RAW_DATABASE = "retail_raw"
@@ -271,46 +273,69 @@ def default_output(spark: SparkSession, job: str, base_dir: str) -> str:
 
 # --- day-by-day order merge -------------------------------------------------------------
 
-_BATCH_COLUMN = "batch_date"
+_COMMIT_SCHEMA = "batch_date date, rows long, digest string, number long"
+
+
+def orders_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current orders under ``path``: one row per order id, its highest revision."""
+    return KeyedTable(spark, path, struct_of("sales_orders"), ("order_id",), "revision_number")
+
+
+def current_sales_orders(orders: DataFrame, path: str) -> DataFrame:
+    """Merge the feed into the orders table under ``path`` and return that table.
+
+    Orders that the feed no longer holds stay.
+    """
+    table = orders_table(orders.sparkSession, path)
+    table.merge(orders)
+    return table.read()
+
+
+def customer_sales_current(orders: DataFrame, orders_path: str, path: str) -> DataFrame:
+    """Merge the feed into the current orders, and the sales of the customers
+    these now have into the table under ``path``; returns the latter.
+
+    Only customers whose figures changed are written.  One whose orders all
+    went to others by a revision is stored with no orders and not returned.
+    """
+    sales = C.customer_sales(current_sales_orders(orders, orders_path))
+    table = KeyedTable(orders.sparkSession, path, sales.schema, ("customer_id",))
+    gone = table.read().where("order_count > 0").alias("stored").join(
+        sales.select(F.col("customer_id").alias("_id")), F.col("customer_id").eqNullSafe(F.col("_id")), "left_anti"
+    )
+    emptied = gone.select(
+        "customer_id",
+        F.lit(0).cast("long").alias("order_count"),
+        *(F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in sales.columns[2:]),
+    )
+    table.merge(sales.unionByName(emptied))
+    return table.read().where("order_count > 0")
 
 
 class OrderBatchMerge:
     """Applies the order feed to a current orders table one modification day
     at a time, resumably.
 
-    Layout under ``state_dir``:
-
-    * ``batches/batch_date=D/`` -- the rows of day D as applied;
-    * ``commits/`` -- one row per applied day with the number and an
-      order-independent hash of its rows, appended after they are in place.
-
-    ``run`` applies every day whose rows differ from its last commit: new days,
-    days that gained late rows, and days whose input was replaced or removed.
-    Applying a day rewrites its partition, so a repeat or a stop between
-    writing and committing changes nothing.  The current table is the highest
-    revision per order id over the applied days.  Up to ``days_per_job`` days
-    are written in one Spark job, each still its own partition and commit.
+    ``state_dir`` holds the table and ``commits/``, with one row per applied
+    day: the number and an order-independent hash of its rows, appended after
+    the table has them.  ``run`` applies every day whose rows differ from its
+    last commit: new days, days that gained late rows, and days whose input was
+    replaced or removed.  A repeat, or a stop between merging and committing,
+    changes nothing.  Up to ``days_per_job`` days are merged at once.
     """
 
-    def __init__(self, spark: SparkSession, orders: DataFrame, state_dir: str, days_per_job: int = 31):
+    def __init__(self, spark: SparkSession, orders: DataFrame, state_dir: str, days_per_job: int = 366):
         self.spark = spark
         self.orders = orders
-        self.state_dir = state_dir.rstrip("/")
+        self.table = orders_table(spark, f"{state_dir.rstrip('/')}/orders")
         self.days_per_job = days_per_job
-
-    @property
-    def _batches_dir(self) -> str:
-        return f"{self.state_dir}/batches"
-
-    @property
-    def _commits_dir(self) -> str:
-        return f"{self.state_dir}/commits"
+        self._commits_dir = f"{state_dir.rstrip('/')}/commits"
 
     def _commits(self) -> dict:
         """Row count and hash of each day at its last commit."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_dir)
-            last = log.groupBy(_BATCH_COLUMN).agg(F.max_by(F.struct("rows", "digest"), "number").alias("last"))
+            last = log.groupBy("batch_date").agg(F.max_by(F.struct("rows", "digest"), "number").alias("last"))
             return {r[0]: tuple(r["last"]) for r in last.collect()}
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -323,7 +348,7 @@ class OrderBatchMerge:
 
     def _feed(self) -> dict:
         """Row count and hash of each modification day of the feed."""
-        day = F.to_date("modified_ts").alias(_BATCH_COLUMN)
+        day = F.to_date("modified_ts").alias("batch_date")
         digest = F.sum(F.xxhash64(*self.orders.columns).cast("decimal(38,0)")).cast("string")
         days = self.orders.where("modified_ts is not null").groupBy(day)
         return {r[0]: (r[1], r[2]) for r in days.agg(F.count(F.lit(1)), digest).collect()}
@@ -332,24 +357,33 @@ class OrderBatchMerge:
         """The modification days of the feed, ascending (one value per day)."""
         return sorted(self._feed())
 
+    @staticmethod
+    def _of_days(orders: DataFrame, days: list) -> DataFrame:
+        # The range on the column itself reaches the scan.
+        first, after = min(days), max(days) + dt.timedelta(days=1)
+        within = (F.col("modified_ts") >= F.lit(str(first))) & (F.col("modified_ts") < F.lit(str(after)))
+        return orders.where(within & F.to_date("modified_ts").isin(days))
+
+    def _lost_rows(self, days: list) -> bool:
+        """Whether the table holds rows of ``days`` that the feed lacks by now."""
+        stored, feed = (
+            self._of_days(df, days).select("order_id", F.xxhash64(*self.table.schema.names).alias("digest"))
+            for df in (self.table.read(), self.orders)
+        )
+        return not stored.join(feed, ["order_id", "digest"], "left_anti").isEmpty()
+
     def apply(self, days: list, feed: dict | None = None) -> None:
-        """Write the rows of ``days`` and then record them as committed."""
+        """Merge the rows of ``days`` and then record them as committed."""
         if not days:
             return
         feed = feed or self._feed()
-        # The range on the column itself reaches the scan of the feed.
-        first, after = min(days), max(days) + dt.timedelta(days=1)
-        rows = (
-            self.orders.where((F.col("modified_ts") >= F.lit(str(first))) & (F.col("modified_ts") < F.lit(str(after))))
-            .withColumn(_BATCH_COLUMN, F.to_date("modified_ts"))
-            .where(F.col(_BATCH_COLUMN).isin(days))
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BATCH_COLUMN)
-            .parquet(self._batches_dir)
-        )
+        done = self.committed_days()
+        again = sorted(set(done) & set(days))
+        if again and self._lost_rows(again):
+            # An order may have to go back to an earlier revision, which only the feed knows.
+            self.table.replace(self._of_days(self.orders, sorted({*done, *days})))
+        else:
+            self.table.merge(self._of_days(self.orders, days))
         number = time.time_ns()
         commits = [(day, *feed.get(day, (0, "0")), number) for day in days]
         self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_dir)
@@ -365,20 +399,11 @@ class OrderBatchMerge:
         return min(len(pending), len(starts) * self.days_per_job)
 
     def current(self) -> DataFrame:
-        """The current orders table over the applied days."""
-        days = self.committed_days()
-        if not days:
-            return self.spark.createDataFrame([], struct_of("sales_orders"))
-        schema = struct_of("sales_orders").add(_BATCH_COLUMN, "date")
-        applied = self.spark.read.schema(schema).parquet(self._batches_dir).where(F.col(_BATCH_COLUMN).isin(days))
-        return O.current_orders(applied.drop(_BATCH_COLUMN)).select(*_ORDER_COLUMNS)
-
-
-_COMMIT_SCHEMA = f"{_BATCH_COLUMN} date, rows long, digest string, number long"
-_ORDER_COLUMNS = tuple(f.name for f in struct_of("sales_orders").fields)
+        """The current orders over the applied days."""
+        return self.table.read()
 
 
-def merge_order_batches(spark: SparkSession, tables: Tables, state_dir: str, days_per_job: int = 31) -> DataFrame:
+def merge_order_batches(spark: SparkSession, tables: Tables, state_dir: str, days_per_job: int = 366) -> DataFrame:
     """Run the day-by-day merge of the feed into ``state_dir`` and return the
     current orders table."""
     merge = OrderBatchMerge(spark, tables.sales_orders, state_dir, days_per_job)
@@ -397,8 +422,11 @@ __all__ = [
     "load_raw_tables",
     "merge_order_batches",
     "WAREHOUSE_DATABASE",
+    "current_sales_orders",
     "customer_monthly_snapshots",
+    "customer_sales_current",
     "merge_duplicate_contacts",
+    "orders_table",
     "pseudonymized_export",
     "published",
     "repaired_order_feed",

@@ -266,8 +266,8 @@ def dedupe_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = O.current_orders(_orders(spark, base_dir))
-    return J.published(report, "current_sales_orders")
+    """Merge the feed into its orders table, which keeps orders from earlier runs."""
+    return J.current_sales_orders(_orders(spark, base_dir), J.default_output(spark, "current_sales_orders", base_dir))
 
 
 def order_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,8 +280,8 @@ def validate_sales_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = C.customer_sales(O.current_orders(_orders(spark, base_dir)))
-    return J.published(report, "customer_sales_current")
+    paths = (J.default_output(spark, job, base_dir) for job in ("current_sales_orders", "customer_sales_current"))
+    return J.customer_sales_current(_orders(spark, base_dir), *paths)
 
 
 def monthly_sales_current(spark: SparkSession, base_dir: str) -> DataFrame:
