@@ -6,7 +6,10 @@ it, its anchor.  Equal windows have equal anchors, so only texts around equal
 anchors need to be compared.  The windows of one anchor are neighbours and make
 a piece of text; pieces that occur twice as a whole are found by counting.  The
 other pieces of a repeated anchor meet in one task, which builds their suffix
-array and reads repeated windows off the common prefixes of neighbours.
+array and reads repeated windows off the common prefixes of neighbours.  Where
+an anchor has too many pieces for that, they are cut in halves, by distance from
+the anchor, and only those that share what all windows of the half contain stay
+together.
 """
 
 from __future__ import annotations
@@ -25,8 +28,7 @@ from retailspark.llm.words import mix
 from retailspark.session import ensure_checkpoint_dir
 
 LENGTH, GRAM = 400, 50
-# Pieces of one anchor up to this number are sorted in one task.  Beyond it their
-# windows are counted one by one over all tasks, which needs no group in one place.
+# Up to this number, pieces are sorted together in one task.  Larger groups are cut first.
 SORTED_PIECES = 200
 _SORTED_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -63,8 +65,9 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, piece hash, first window and number of windows of each piece."""
+def pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, piece hash, first window, number of windows and distance from
+    the first window to the anchor, for each piece."""
     found = []
     for at in range(0, len(data) - LENGTH + 1, _CHUNK):
         part = data[at : at + _CHUNK + LENGTH - 1]
@@ -74,9 +77,9 @@ def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         anchor = _least(grams, LENGTH - GRAM + 1)
         first = np.flatnonzero(np.append(True, np.diff(anchor) != 0))
         last = np.append(first[1:], len(anchor)) - 1
-        found.append((grams[anchor[first]], _hashes(prefix, first, last + LENGTH), first + at, last - first + 1))
+        found.append((grams[anchor[first]], _hashes(prefix, first, last + LENGTH), first + at, last - first + 1, anchor[first] - first))
     if not found:
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2
+        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 3
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -90,16 +93,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 256)
             rows, sizes = [], []
             for text in part.column(1).to_pylist():
-                anchor, piece, first, windows = pieces(_bytes(text))
-                rows.append((anchor, piece, first, windows))
-                sizes.append(len(piece))
-            anchor, piece, first, windows = map(np.concatenate, zip(*rows))
+                rows.append(pieces(_bytes(text)))
+                sizes.append(len(rows[-1][0]))
+            anchor, piece, first, windows, lead = map(np.concatenate, zip(*rows))
             yield record_batch(
                 key=part.column(0).take(pa.array(np.repeat(np.arange(part.num_rows), sizes))),
                 anchor=pa.array(anchor.view(np.int64)),
                 piece=pa.array(piece.view(np.int64)),
                 first=pa.array(first),
                 windows=pa.array(windows),
+                lead=pa.array(lead),
             )
 
 
@@ -111,7 +114,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor=pa.array([w["anchor"] for w in wanted], pa.int64()),
                 key=pa.array([key] * len(wanted), pa.int64()),
                 first=pa.array([w["first"] for w in wanted], pa.int64()),
+                lead=pa.array([w["lead"] for w in wanted], pa.int64()),
                 many=pa.array([w["many"] for w in wanted], pa.bool_()),
+                repeated=pa.array([w["repeated"] for w in wanted], pa.bool_()),
                 part=pa.array([data[w["first"] : w["first"] + w["windows"] + LENGTH - 1] for w in wanted], pa.binary()),
             )
 
@@ -156,16 +161,57 @@ def _sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, first, part in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "part"))):
-            prefix = _prefix_hashes(np.frombuffer(part, np.uint8))
-            start = np.arange(len(part) - LENGTH + 1)
-            yield record_batch(
-                key=pa.array([key] * len(start), pa.int64()),
-                start=pa.array(start + first),
-                window=pa.array(_hashes(prefix, start, start + LENGTH).view(np.int64)),
-            )
+def halves(part: bytes, lead: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut a piece where the distance of its windows from the anchor passes a multiple of ``width``.
+
+    Yields the first and last window of each cut, a hash of its text, and one of
+    the place and text that all windows at these distances have in common.
+    """
+    prefix = _prefix_hashes(np.frombuffer(part, np.uint8))
+    last = len(part) - LENGTH
+    at = 0
+    while at <= last:
+        near = (lead - at) // width * width
+        end = min(last, lead - near)
+        far = min(near + width - 1, LENGTH - GRAM)
+        bounds = np.array([at, lead - near]), np.array([end + LENGTH, lead - far + LENGTH])
+        text, common = _hashes(prefix, *bounds)
+        yield at, end, int(text.view(np.int64)), int(mix(common + np.uint64(near)).view(np.int64))
+        at = end + 1
+
+
+def _halved(width: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for anchor, key, first, lead, repeated, part in zip(*(c.to_pylist() for c in batch.columns)):
+                for at, end, piece, common in halves(part, lead, width):
+                    rows.append((anchor, common, piece, key, first + at, end - at + 1, lead - at, repeated, part[at : end + LENGTH]))
+            yield pa.RecordBatch.from_pylist([dict(zip(_HALVES.names, r)) for r in rows], _HALVES)
+
+    return cut
+
+
+_HALVES = pa.schema(
+    [(c, pa.int64()) for c in ("anchor", "common", "piece", "key", "first", "windows", "lead")]
+    + [("known", pa.bool_()), ("part", pa.binary())]
+)
+
+
+def _compare(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of the pieces that occur at two places, and what counting leaves open:
+    one example of each piece of every anchor with others that occur once."""
+    place = F.xxhash64("key", "first")
+    kinds = rows.groupBy("anchor", "piece").agg(
+        (F.min(place) != F.max(place)).alias("found"), F.max("known").alias("known"), F.min(F.struct(*columns)).alias("example")
+    )
+    kinds = kinds.withColumn("repeated", F.col("found") | F.col("known"))
+    anchors = kinds.groupBy("anchor").agg(F.count("piece").alias("kinds"), F.count(F.when(~F.col("repeated"), 1)).alias("single"))
+    unclear = anchors.where("kinds > 1 and single > 0").select("anchor", (F.col("kinds") > SORTED_PIECES).alias("many"))
+    spans = rows.join(kinds.where("found").select("anchor", "piece"), ["anchor", "piece"]).select(
+        "key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("end")
+    )
+    return spans, kinds.join(unclear, "anchor").select("anchor", "example.*", "many", "repeated")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,36 +255,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     owners = texts.groupBy("key").agg(F.min("id").alias("owner"), F.count("key").alias("copies"))
 
     sketched = texts.where(F.octet_length("text") >= LENGTH).select("key", "text").mapInArrow(
-        _sketch, "key long, anchor long, piece long, first long, windows long"
-    )
-    sketched = sketched.withColumn("place", F.xxhash64("key", "first")).checkpoint()
-    kinds = sketched.groupBy("anchor", "piece").agg((F.min("place") != F.max("place")).alias("repeated"))
-    anchors = kinds.groupBy("anchor").agg(
-        F.count("piece").alias("kinds"), F.count(F.when(~F.col("repeated"), 1)).alias("single")
-    )
-    unclear = anchors.where("kinds > 1 and single > 0").select("anchor", (F.col("kinds") > SORTED_PIECES).alias("many"))
-    counted = sketched.join(kinds.where("repeated").select("anchor", "piece"), ["anchor", "piece"]).select(
-        "key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("end")
+        _sketch, "key long, anchor long, piece long, first long, windows long, lead long"
     )
+    counted, examples = _compare(sketched.withColumn("known", F.lit(False)).checkpoint(), "key", "first", "windows", "lead")
 
-    # One example of each piece is enough to compare the others with.
-    examples = sketched.join(unclear, "anchor").dropDuplicates(["anchor", "piece"])
-    wanted = examples.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "windows", "many")).alias("wanted"))
+    wanted = examples.groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "first", "windows", "lead", "many", "repeated")).alias("wanted")
+    )
     wanted = wanted.join(owners, "key").select(F.col("key").alias("own_key"), "owner", "wanted")
-    cut = (
+    parts = (
         texts.join(wanted, (F.col("key") == F.col("own_key")) & F.col("id").eqNullSafe(F.col("owner")))
         .select("key", "text", "wanted")
-        .mapInArrow(_cut, "anchor long, key long, first long, many boolean, part binary")
+        .mapInArrow(_cut, "anchor long, key long, first long, lead long, many boolean, repeated boolean, part binary")
         .checkpoint()
     )
-    spans = "key long, start long, end long"
-    ordered = cut.where("not many").repartition("anchor").sortWithinPartitions("anchor", "key", "first")
-    compared = ordered.select("anchor", "key", "first", "part").mapInArrow(_sort_pieces, spans)
-    windows = cut.where("many").mapInArrow(_windows, "key long, start long, window long")
-    common = windows.groupBy("window").agg(F.count("window").alias("n")).where("n > 1").select("window")
-    single = windows.join(common, "window").select("key", "start", (F.col("start") + LENGTH).alias("end"))
-
-    covers = counted.unionByName(compared).unionByName(single).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covers"))
+    few = parts.where("not many")
+    width = 256
+    while width and not parts.where("many").isEmpty():
+        cut = parts.where("many").select("anchor", "key", "first", "lead", "repeated", "part").mapInArrow(
+            _halved(width),
+            "anchor long, common long, piece long, key long, first long, windows long, lead long, known boolean, part binary",
+        )
+        cut = cut.withColumn("anchor", F.xxhash64("anchor", "common")).checkpoint()
+        spans, parts = _compare(cut, "key", "first", "lead", "part")
+        parts = parts.checkpoint()
+        counted, few = counted.unionByName(spans), few.unionByName(parts.where("not many"))
+        width //= 2
+
+    ordered = few.select("anchor", "key", "first", "part").repartition("anchor").sortWithinPartitions("anchor", "key", "first")
+    compared = ordered.mapInArrow(_sort_pieces, "key long, start long, end long")
+    covers = counted.unionByName(compared).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covers"))
     by_text = owners.where("copies > 1").select("key", F.lit(True).alias("copied")).join(covers, "key", "full")
     return (
         texts.join(by_text, "key", "left")
