@@ -7,9 +7,9 @@ without losing or double-counting rows; its sinks are idempotent per batch id
 (see ``retailspark.streaming.tables``).
 
 Built-in streaming aggregation keeps per-key state for counts, sums and
-maxima.  Exact distinct counts are not mergeable state, so the monthly jobs
-append the raw rows to a month-partitioned table and recompute only the
-months a batch touched, from that table.
+maxima.  For exact distinct counts, the monthly jobs store the ids seen per
+month and region.  A batch adds the ids that are new there, and its figures
+are sums of such additions; no order row is read twice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retailspark.functions.columns import active_since, days_after, month_end
+from retailspark.functions.columns import active_since, days_after, month_end, whole_amount
 from retailspark.operators import orders as O
 from retailspark.operators import sales as S
 from retailspark.operators import tax as X
@@ -342,8 +342,42 @@ def start_late_order_audit(
 # --- monthly sales and the tax report ------------------------------------------------------
 
 
-def raw_orders_table_path(out_dir: str) -> str:
-    return f"{out_dir}/raw_orders"
+# Columns whose distinct values are counted, and the counts they give.
+_COUNTED = {"order_id": "order_count", "customer_id": "customer_count", "salesperson_id": "salesperson_count"}
+_GROUP = ("month", "country_code", "region")
+_SEEN_SCHEMA = "country_code string, region string, kind string, id long, month date, _batch long"
+
+
+def monthly_ids_path(out_dir: str) -> str:
+    return f"{out_dir}/monthly_ids"
+
+
+def monthly_additions_table(out_dir: str) -> AppendTable:
+    """What each batch added to each month and region."""
+    counts = [T.StructField(c, T.LongType()) for c in _COUNTED.values()]
+    total = T.StructField("total_due", T.DecimalType(38, 4))
+    return AppendTable(f"{out_dir}/monthly_additions", T.StructType([*MONTHLY_SCHEMA.fields[:3], *counts, total]))
+
+
+def _store_new_ids(rows: DataFrame, months: list, path: str, batch_id: int) -> DataFrame:
+    """Store the ids of ``rows`` that no earlier batch had in their month and region; returns them."""
+    spark = rows.sparkSession
+    pairs = F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in _COUNTED))
+    ids = rows.select(*_GROUP, F.inline(pairs)).where("id is not null").distinct()
+    if batch_id:
+        stored = spark.read.schema(_SEEN_SCHEMA).parquet(path).where(F.col("month").isin(months) & (F.col("_batch") < batch_id))
+        same = F.lit(True)
+        for column in (*_GROUP, "kind", "id"):
+            same &= F.col(f"new.{column}").eqNullSafe(F.col(f"stored.{column}"))
+        ids = ids.alias("new").join(stored.alias("stored"), same, "left_anti")
+    (
+        ids.withColumn("_batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month", "_batch")
+        .parquet(path)
+    )
+    return spark.read.schema(_SEEN_SCHEMA).parquet(path).where(F.col("month").isin(months) & (F.col("_batch") == batch_id))
 
 
 def monthly_table(out_dir: str) -> UpsertTable:
@@ -366,31 +400,32 @@ def start_monthly_sales(
 ) -> StreamingQuery:
     """Keep the monthly sales per country and region exact as rows stream in.
 
-    Each batch appends its rows to a table partitioned by order month and
-    batch id, then recomputes the months it touched from that table (exact
-    distinct counts, late rows counted in their month) and upserts those
-    groups.  With ``tax_rates`` and ``provinces`` it also rewrites the sales
+    Each batch stores the order, customer and salesperson ids that are new in
+    their month and region, and what it adds to the counts and totals.  The
+    groups of the months it touched are then the sums of all additions; late
+    rows count in their month, and a replayed batch replaces its own.  With ``tax_rates`` and ``provinces`` it also rewrites the sales
     tax report, whose windows run over all months received.
     """
-    raw_path = raw_orders_table_path(out_dir)
-    raw_schema = T.StructType(list(ORDER_SCHEMA.fields) + [T.StructField("month", T.DateType())])
+    additions = monthly_additions_table(out_dir)
     monthly = monthly_table(out_dir)
     report = tax_report_table(out_dir)
     stats = X.country_tax_stats(tax_rates, provinces) if tax_rates is not None and provinces is not None else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("month", month_end("order_ts"))
-        (
-            rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "_batch")
-            .parquet(raw_path)
-        )
+        rows = S.orders_with_region(batch, territories).select(month_end("order_ts").alias("month"), *_GROUP[1:], *_COUNTED, "total_due")
+        rows.persist()
         touched = [r.month for r in rows.select("month").distinct().collect()]
         if touched:
-            history = spark.read.schema(raw_schema).parquet(raw_path).where(F.col("month").isin(touched))
-            monthly.upsert(S.monthly_sales(history.drop("month"), territories), batch_id)
+            new = _store_new_ids(rows, touched, monthly_ids_path(out_dir), batch_id)
+            counts = new.groupBy(*_GROUP).agg(*(F.count_if(F.col("kind") == c).alias(n) for c, n in _COUNTED.items()))
+            totals = rows.groupBy(*_GROUP).agg(F.sum("total_due").cast("decimal(38,4)").alias("total_due"))
+            additions.write(counts.unionByName(totals, allowMissingColumns=True), batch_id)
+            sums = additions.read(spark).where(F.col("month").isin(touched)).groupBy(*_GROUP).agg(
+                *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in _COUNTED.values()),
+                whole_amount("total_due").alias("total_with_tax"),
+            )
+            monthly.upsert(sums, batch_id)
+        rows.unpersist()
         if stats is not None:
             ranked = S.ranked_sales(monthly.read(spark))
             report.write(ranked.join(stats, "country_code", "left").select(*TAX_REPORT_COLUMNS), batch_id)
