@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailspark.operators import anomalies as Y
 from retailspark.operators import approx as A
+from retailspark.operators import behaviour as B
 from retailspark.operators import cohorts as K
 from retailspark.operators import customers as C
 from retailspark.operators import graph as G
@@ -324,6 +325,23 @@ def order_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return Y.order_anomaly_scores(_orders(spark, base_dir))
 
 
+# --- customer and order behaviour ----------------------------------------------------
+
+
+def sales_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return B.sales_change_drivers(t.sales_orders, t.territories)
+
+
+def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return B.daily_order_backlog(_orders(spark, base_dir))
+
+
+def reorder_waiting_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir, "sales_orders", "accounts")
+    return B.reorder_waiting_times(t.sales_orders, t.accounts)
+
+
 # --- data quality ----------------------------------------------------------------
 
 

@@ -66,7 +66,7 @@ def test_no_python_in_plan(spark, base, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["latest_address", "latest_address_in_group", "top_customers_per_country", "current_sales_orders"]
+    "name", ["latest_address", "latest_address_in_group", "top_customers_per_country", "monthly_sales_current"]
 )
 def test_top_per_group_is_limited_before_the_shuffle(spark, base, name):
     plan = plan_of(getattr(Q, name)(spark, base))
