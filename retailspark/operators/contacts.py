@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailspark.functions.columns import addressing_title, days_after
+from retailspark.operators.customers import as_of_value
+
 # White space at either end, Unicode's included.
 _ENDS = r"(?U)^\s+|\s+\z"
 KEPT_FROM_NEWEST = ("title", "first_name", "middle_name", "last_name", "phone")
@@ -76,3 +79,26 @@ def merged_links(account_contacts: DataFrame, contacts: DataFrame, people: DataF
     return account_contacts.join(moved, "contact_id", "left").select(
         *(F.coalesce("_kept", "contact_id").alias(c) if c == "contact_id" else c for c in account_contacts.columns)
     )
+
+
+def lapsed_subscribers(contacts: DataFrame, account_contacts: DataFrame, orders: DataFrame, days: int = 365) -> DataFrame:
+    """Persons who accept promotions, have an email and ordered last more than
+    ``days`` x 24 hours before the newest order, with salutation and past sales.
+
+    Orders through any account of any of a person's contacts count.  They are
+    summed up per customer before the persons are looked up.
+    """
+    people = merged_contacts(contacts, account_contacts)
+    links = merged_links(account_contacts, contacts, people).select("contact_id", "customer_id").distinct()
+    sales = orders.groupBy("customer_id").agg(F.sum("total_due").alias("total"), F.max("order_ts").alias("last"))
+    past = (
+        links.join(sales, "customer_id")
+        .groupBy("contact_id")
+        .agg(F.max("last").alias("last_order_ts"), F.round(F.sum("total"), 3).cast("decimal(38,3)").alias("total_with_tax"))
+        .where(days_after("last_order_ts", days) < as_of_value(orders))
+    )
+    return (
+        people.where("email is not null and email_promotion > 0")
+        .join(past, "contact_id")
+        .select("contact_id", "email", addressing_title().alias("salutation"), "last_order_ts", "total_with_tax")
+    )

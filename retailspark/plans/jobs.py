@@ -192,6 +192,25 @@ def merge_duplicate_contacts(tables: Tables, database: str = WAREHOUSE_DATABASE)
     return people
 
 
+# Keeps white space, quotes, line breaks and microseconds as they are.
+_CSV = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def winback_mailing_list(tables: Tables, out_dir: str) -> DataFrame:
+    """Write the lapsed customers who accept promotions as CSV files; returns what these hold."""
+    people = N.lapsed_subscribers(tables.contacts, tables.account_contacts, tables.sales_orders)
+    people.write.mode("overwrite").options(**_CSV).csv(out_dir)
+    return people.sparkSession.read.schema(people.schema).options(**_CSV).csv(out_dir)
+
+
 def pseudonymized_export(tables: Tables, key: bytes, database: str = EXPORT_DATABASE) -> DataFrame:
     """Write copies of all ten tables that name no person; returns that of the order feed.
 
@@ -435,5 +454,6 @@ __all__ = [
     "table_location",
     "validated_orders",
     "write_report",
+    "winback_mailing_list",
     "write_table",
 ]

@@ -337,6 +337,11 @@ def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.daily_order_backlog(_orders(spark, base_dir))
 
 
+def winback_mailing_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir, "contacts", "account_contacts", "sales_orders")
+    return J.winback_mailing_list(t, J.default_output(spark, "winback_mailing_list", base_dir))
+
+
 def reorder_waiting_times(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir, "sales_orders", "accounts")
     return B.reorder_waiting_times(t.sales_orders, t.accounts)
@@ -405,6 +410,11 @@ def monthly_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = M.
     return M.monthly_sales_forecast(t.sales_orders, t.territories, horizon)
 
 
+def monthly_sales_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _sales_tables(spark, base_dir)
+    return M.monthly_sales_backtest(t.sales_orders, t.territories)
+
+
 # --- linked records ----------------------------------------------------------------
 
 
