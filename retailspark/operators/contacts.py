@@ -29,6 +29,12 @@ def _grouped(contacts: DataFrame) -> DataFrame:
     return contacts.withColumn("_email", person_key()).withColumn("_alone", alone)
 
 
+def persons(contacts: DataFrame) -> DataFrame:
+    """``contact_id`` and ``person``, a text that all contacts of one person share."""
+    person = F.coalesce(F.concat(F.lit("email "), "_email"), F.concat(F.lit("contact "), F.col("_alone").cast("string")))
+    return _grouped(contacts.select("contact_id", "email")).select("contact_id", person.alias("person"))
+
+
 def merged_contacts(contacts: DataFrame, account_contacts: DataFrame) -> DataFrame:
     """One row per person, under the smallest of their contact ids.
 

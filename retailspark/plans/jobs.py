@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retailspark.operators import contacts as N
 from retailspark.operators import customers as C
+from retailspark.operators import erasure as E
 from retailspark.operators import history as H
 from retailspark.operators import orders as O
 from retailspark.operators import pseudonyms as P
@@ -34,6 +35,7 @@ RAW_DATABASE = "retail_raw"
 REPORT_DATABASE = "retail_reports"
 WAREHOUSE_DATABASE = "retail_warehouse"
 EXPORT_DATABASE = "retail_export"
+RETAINED_DATABASE = "retail_retained"
 
 # The eight customer and sales reports run by the report suite, in order.
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -211,6 +213,15 @@ def winback_mailing_list(tables: Tables, out_dir: str) -> DataFrame:
     return people.sparkSession.read.schema(people.schema).options(**_CSV).csv(out_dir)
 
 
+def erase_expired_customers(tables: Tables, database: str = RETAINED_DATABASE) -> DataFrame:
+    """Write the tables without the personal data of expired customers, and the log
+    of deleted rows, which is returned.  The input tables stay as they are."""
+    remaining, log = E.without_expired(tables)
+    for name, rows in remaining.items():
+        write_table(rows, database, name)
+    return published(log, "deletion_log", database=database)
+
+
 def pseudonymized_export(tables: Tables, key: bytes, database: str = EXPORT_DATABASE) -> DataFrame:
     """Write copies of all ten tables that name no person; returns that of the order feed.
 
@@ -437,6 +448,7 @@ __all__ = [
     "REPORTS",
     "REPORT_DATABASE",
     "default_output",
+    "erase_expired_customers",
     "export_monthly_sales",
     "load_raw_tables",
     "merge_order_batches",

@@ -337,6 +337,11 @@ def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.daily_order_backlog(_orders(spark, base_dir))
 
 
+def erase_expired_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("accounts", "contacts", "account_contacts", "addresses", "account_addresses", "sales_orders")
+    return J.erase_expired_customers(_tables(spark, base_dir, *names))
+
+
 def winback_mailing_list(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir, "contacts", "account_contacts", "sales_orders")
     return J.winback_mailing_list(t, J.default_output(spark, "winback_mailing_list", base_dir))

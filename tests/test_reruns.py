@@ -26,6 +26,9 @@ WRITING = (
     "customer_sales_current",
     "report_suite_run",
     "load_raw_tables",
+    "merge_order_batches",
+    "winback_mailing_list",
+    "erase_expired_customers",
 )
 
 # Each run is a process of its own, so its catalog starts empty.
