@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailspark.operators import alarms as AL
 from retailspark.operators import anomalies as Y
 from retailspark.operators import approx as A
 from retailspark.operators import behaviour as B
@@ -325,6 +326,10 @@ def order_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return Y.order_anomaly_scores(_orders(spark, base_dir))
 
 
+def order_feed_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AL.order_feed_alarms(_orders(spark, base_dir))
+
+
 # --- customer and order behaviour ----------------------------------------------------
 
 

@@ -51,11 +51,12 @@ class AppendTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         _write_batch(df.select(*self.schema.fieldNames()), self.path, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows written, or those of the micro-batches ``before`` one."""
         rows = _read_batches(spark, self.path, self.schema)
         if rows is None:
             return spark.createDataFrame([], self.schema)
-        return rows.drop(BATCH)
+        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 
 class UpsertTable:
