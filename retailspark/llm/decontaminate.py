@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.llm.batches import record_batch
+from retailspark.llm.keys import with_row_key
 from retailspark.llm.words import codes, runs_of, split_words
 
 BITS = 18
@@ -235,9 +236,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item."""
-    keyed = docs.withColumn("_key", F.concat_ws(":", "doc_id", F.md5("text")))
-    leaked = find_leaks(keyed, benchmark, id_col="_key").select("_key").distinct()
-    return keyed.join(leaked, "_key", "left_anti").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    leaked = find_leaks(keyed, benchmark, id_col=key).select(key).distinct()
+    return keyed.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def _finder(sent):

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.llm.batches import by_tile, record_batch, sorted_runs, spanning_edges, with_tiles
+from retailspark.llm.keys import row_key, with_row_key
 from retailspark.llm.words import draw, mix, shingles
 from retailspark.operators.graph import connected_components
 from retailspark.session import ensure_checkpoint_dir
@@ -266,8 +267,8 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     Rows without words stay.  In a group where every id is NULL, all different
     texts stay.
     """
-    keyed = docs.withColumn("_key", F.md5("text"))
+    keyed, key = with_row_key(docs)
     groups = near_duplicate_groups(docs, words, percent)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_other")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_other"))
-    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_key"]).select(docs.columns)
+    dropped = groups.where(~F.col("kept")).select(row_key("doc_id", "text_key").alias(key))
+    # One key for both steps, so that whole documents are shuffled once.
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).select(docs.columns)

@@ -43,3 +43,19 @@ def test_repeated_ids_with_other_texts_stay(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "other words stand here now"), (2, "other words stand here now"), (None, "x y"), (None, None)]
     kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
+def test_stages_return_columns_of_any_name_as_they_were(spark, scratch):
+    names = ["_row", "_Row_", "_key", "_id", "_other", "id", "node", "tails", "text_key", "item_id"]
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "nobody asked that")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(i, f"some words of document {i} stand here", 35, *(f"{n} {i}" for n in names)) for i in range(3)]
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        assert set(map(tuple, out.collect())) <= set(rows)
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, empty, scratch).collect() == []
