@@ -10,8 +10,9 @@ sums and short lists of the most overused terms.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,12 @@ TOP_TERMS = 50
 SCALE_STEPS, STEP = 3, 1000  # shares are in units of 1 / 1000**3
 PRIOR = 5
 # Counts that a task holds before it sends its stripes on.
-MAX_CELLS = 200_000
+MAX_CELLS = 300_000
+# A cell is one integer: its documents above this many bits, its count below.
+_COUNT_BITS = 40
+_ONE_DOC = 1 << _COUNT_BITS
+# So many documents at most go into a cell, which keeps it within 64 bits.
+MAX_DOCS = 1 << 20
 # Parts into which the terms of a language are dealt.
 PARTS = 64
 # Numbers in one block of terms x sources.
@@ -43,38 +49,42 @@ def terms(text: str | None) -> list[bytes]:
 def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of whole documents, given as ``(lang, source, text)``, one row per
     language, term and source.  The empty term stands for the source itself."""
-    stripes: dict = {}
-    cells = 0
+    stripes: defaultdict = defaultdict(dict)  # language -> term -> source -> documents and count
+    cells = docs = 0
 
     def flushed() -> Iterator[pa.RecordBatch]:
-        rows = [(lang, term, source, *n) for (lang, term), stripe in stripes.items() for source, n in stripe.items()]
-        for at in range(0, len(rows), 50_000):
-            lang, term, source, docs, count = zip(*rows[at : at + 50_000])
-            yield record_batch(
-                lang=pa.array(lang),
-                term=pa.array(term, pa.binary()).cast(pa.string()),
-                source=pa.array(source),
-                docs=pa.array(docs, pa.int64()),
-                n=pa.array(count, pa.int64()),
-            )
+        for lang, by_term in stripes.items():
+            items = iter(by_term.items())
+            while part := list(islice(items, 50_000)):
+                both = np.fromiter((n for _, stripe in part for n in stripe.values()), np.int64)
+                yield record_batch(
+                    lang=pa.repeat(lang, len(both)),
+                    term=pa.array([term for term, stripe in part for _ in stripe], pa.binary()).cast(pa.string()),
+                    source=pa.array([source for _, stripe in part for source in stripe], pa.string()),
+                    docs=pa.array(both >> _COUNT_BITS),
+                    n=pa.array(both & _ONE_DOC - 1),
+                )
         stripes.clear()
 
     for batch in batches:
         for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            by_term = stripes[lang]
             counts = Counter(terms(text))
             counts[b""] = 0
             for term, n in counts.items():
-                stripe = stripes.setdefault((lang, term), {})
-                cell = stripe.get(source)
-                if cell is None:
-                    stripe[source] = [1, n]
+                stripe = by_term.get(term)
+                if stripe is None:
+                    by_term[term] = {source: _ONE_DOC + n}
                     cells += 1
+                elif source in stripe:
+                    stripe[source] += _ONE_DOC + n
                 else:
-                    cell[0] += 1
-                    cell[1] += n
-            if cells >= MAX_CELLS:
+                    stripe[source] = _ONE_DOC + n
+                    cells += 1
+            docs += 1
+            if cells >= MAX_CELLS or docs >= MAX_DOCS:
                 yield from flushed()
-                cells = 0
+                cells = docs = 0
     yield from flushed()
 
 
