@@ -1,33 +1,31 @@
 """Lapsed customers who order again, kept right whatever order rows arrive in.
 
-All that matters of a customer's orders is their spells: stretches of time in
-which each order follows the one before within the lapse.  A customer has at most
-one spell per lapse of history, however many orders they place.  Between two
-spells lies a reactivation.  A late order can lengthen a spell, join two or start
-one of its own, which changes or withdraws reactivations already reported.
+Time is cut into stretches as long as the lapse.  Two orders in one stretch never
+lie further apart than that, so a customer's first and last order in each stretch
+tell all reactivations.  A batch adds its own firsts and lasts and reads nothing
+stored; readers take the earliest and latest of all batches.  A late order thus
+changes or withdraws a reactivation as soon as its batch is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from retailspark.operators.customers import DEFAULT_DAYS
 from retailspark.streaming.jobs import order_stream, start_query
-from retailspark.streaming.tables import UpsertTable
+from retailspark.streaming.tables import AppendTable
 
-_DAY = 24 * 3600 * 1_000_000
-SCHEMA = T.StructType(
+STRETCH_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
-        T.StructField("order_ts", T.TimestampNTZType()),
-        T.StructField("previous_order_ts", T.TimestampNTZType()),
-        T.StructField("withdrawn", T.BooleanType()),
+        T.StructField("days", T.IntegerType()),
+        T.StructField("stretch", T.LongType()),
+        T.StructField("first_order_ts", T.TimestampNTZType()),
+        T.StructField("last_order_ts", T.TimestampNTZType()),
     ]
 )
 
@@ -40,43 +38,9 @@ def merge_spells(starts: np.ndarray, ends: np.ndarray, lapse: int) -> tuple[np.n
     return starts[np.append(0, gaps + 1)], latest[np.append(gaps, len(latest) - 1)]
 
 
-class Spells(StatefulProcessor):
-    """Keeps each customer's spells and tells which reactivations changed."""
-
-    def __init__(self, days: int):
-        self.lapse = days * _DAY
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.spells = handle.getValueState("spells", "starts array<bigint>, ends array<bigint>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.spells.get() if self.spells.exists() else ([], [])
-        before = starts, ends = tuple(np.array(s, np.int64) for s in stored)
-        for part in rows:
-            times = part["order_ts"].to_numpy("datetime64[us]").astype(np.int64)
-            starts, ends = merge_spells(np.append(starts, times), np.append(ends, times), self.lapse)
-        old, new = (dict(zip(s[1:].tolist(), e[:-1].tolist())) for s, e in (before, (starts, ends)))
-        if not (np.array_equal(starts, before[0]) and np.array_equal(ends, before[1])):
-            self.spells.update((starts.tolist(), ends.tolist()))
-        changes = [(at, previous, False) for at, previous in new.items() if old.get(at) != previous]
-        changes += [(at, previous, True) for at, previous in old.items() if at not in new]
-        if changes:
-            at, previous, withdrawn = zip(*changes)
-            yield pd.DataFrame(
-                {
-                    "customer_id": key[0],
-                    "order_ts": np.array(at, "datetime64[us]"),
-                    "previous_order_ts": np.array(previous, "datetime64[us]"),
-                    "withdrawn": withdrawn,
-                }
-            )
-
-    def close(self) -> None:
-        pass
-
-
-def reactivations_table(out_dir: str) -> UpsertTable:
-    return UpsertTable(f"{out_dir}/customer_reactivations", SCHEMA, ["customer_id", "order_ts"])
+def order_stretches_table(out_dir: str) -> AppendTable:
+    """First and last order of each customer and stretch of ``days`` days, per batch."""
+    return AppendTable(f"{out_dir}/order_stretches", STRETCH_SCHEMA)
 
 
 def start_customer_reactivations(
@@ -90,15 +54,29 @@ def start_customer_reactivations(
     """Report each order that follows the customer's one before by more than
     ``days`` x 24 hours, and correct or withdraw reports that late orders disprove.
 
-    The session needs the RocksDB state store (see ``retailspark.session``).
+    ``days`` must stay the same for one ``out_dir``.
     """
-    orders = order_stream(spark, source_dir, max_files_per_trigger).where("customer_id is not null")
-    changes = orders.select("customer_id", "order_ts").groupBy("customer_id").transformWithStateInPandas(
-        Spells(days), outputStructType=SCHEMA, outputMode="Update", timeMode="None"
-    )
-    return start_query(changes, f"{checkpoint_dir}/customer_reactivations", reactivations_table(out_dir).upsert)
+    table = order_stretches_table(out_dir)
+    stretch = F.floor(F.unix_date(F.col("order_ts").cast("date")) / days)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ends = batch.groupBy("customer_id", F.lit(days).alias("days"), stretch.alias("stretch")).agg(
+            F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts")
+        )
+        table.write(ends, batch_id)
+
+    orders = order_stream(spark, source_dir, max_files_per_trigger).where("customer_id is not null and order_ts is not null")
+    return start_query(orders, f"{checkpoint_dir}/customer_reactivations", sink, "append")
 
 
 def read_customer_reactivations(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(customer_id, order_ts, previous_order_ts)`` as of the batches processed so far."""
-    return reactivations_table(out_dir).read(spark).where("not withdrawn").drop("withdrawn")
+    stretches = order_stretches_table(out_dir).read(spark).groupBy("customer_id", "days", "stretch").agg(
+        F.min("first_order_ts").alias("order_ts"), F.max("last_order_ts").alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("stretch"))
+    return (
+        stretches.withColumn("previous_order_ts", before)
+        .where(F.col("order_ts") > F.col("previous_order_ts") + F.make_dt_interval("days"))
+        .select("customer_id", "order_ts", "previous_order_ts")
+    )
