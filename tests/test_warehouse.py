@@ -48,6 +48,23 @@ def test_as_of_finds_the_highest_value_so_far(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(((*e, highest(*e[1:])) for e in events + events[:5]), key=repr)
 
 
+@pytest.mark.parametrize("longest", [3, 120])
+def test_as_of_sorts_events_only_where_history_is_long(spark, longest):
+    start = dt.datetime(2024, 1, 1)
+    # Made-up times: key 0 has the longest history, key 4 none.
+    history = [(k, start + dt.timedelta(hours=7 * i), i * 7 % 31) for k in range(4) for i in range(longest if k == 0 else 3)]
+    events = [(i, i % 5, start + dt.timedelta(hours=i)) for i in range(-20, 400)]
+    got = with_highest_as_of(
+        spark.createDataFrame(events, "id long, k int, at timestamp_ntz"),
+        spark.createDataFrame(history, "k int, since timestamp_ntz, v int"),
+        "k", "at", "since", "v",
+    )
+    expected = [(i, k, at, max((v for key, since, v in history if key == k and since <= at), default=None)) for i, k, at in events]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Window" in plan) == (longest > 100)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_every_order_joins_all_dimensions_once(spark, database, dataset):
     tables = load_tables(spark, f"{data_root()}/{dataset}")
