@@ -402,7 +402,7 @@ class OrderBatchMerge:
         )
         return not stored.join(feed, ["order_id", "digest"], "left_anti").isEmpty()
 
-    def apply(self, days: list, feed: dict | None = None) -> None:
+    def apply(self, days: list, feed: dict | None = None, fold: bool = True) -> None:
         """Merge the rows of ``days`` and then record them as committed."""
         if not days:
             return
@@ -413,7 +413,7 @@ class OrderBatchMerge:
             # An order may have to go back to an earlier revision, which only the feed knows.
             self.table.replace(self._of_days(self.orders, sorted({*done, *days})))
         else:
-            self.table.merge(self._of_days(self.orders, days))
+            self.table.merge(self._of_days(self.orders, days), fold)
         number = time.time_ns()
         commits = [(day, *feed.get(day, (0, "0")), number) for day in days]
         self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_dir)
@@ -425,7 +425,9 @@ class OrderBatchMerge:
         pending = sorted(d for d in done.keys() | feed.keys() if done.get(d, (0, "0")) != feed.get(d, (0, "0")))
         starts = range(0, len(pending), self.days_per_job)[:max_jobs]
         for start in starts:
-            self.apply(pending[start : start + self.days_per_job], feed)
+            self.apply(pending[start : start + self.days_per_job], feed, fold=False)
+        # Merges need only keys and revisions of the table, so one new snapshot serves them all.
+        self.table.fold()
         return min(len(pending), len(starts) * self.days_per_job)
 
     def current(self) -> DataFrame:

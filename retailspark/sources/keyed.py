@@ -63,49 +63,71 @@ class KeyedTable:
         """The table as of its newest version."""
         return self._rows(self.parts())
 
-    def merge(self, batch: DataFrame) -> int:
+    def merge(self, batch: DataFrame, fold: bool = True) -> int:
         """Insert the new keys of ``batch`` and replace the rows it supersedes;
-        returns how many rows changed.  Merging a batch again changes none."""
+        returns how many rows changed.  Merging a batch again changes none.
+
+        Of several merges in a row, only the last needs to ``fold``.
+        """
         parts = self.parts()
-        batch = self._newest(batch.select(*self.schema.names).withColumn(_WRITTEN, F.lit(0)))
-        if parts:
-            compared = [self.revision] if self.revision else [c for c in self.schema.names if c not in self.keys]
-            stored = self._rows(parts).select(
-                *(F.col(k).alias(f"_key_{k}") for k in self.keys), F.struct(*compared).alias("_stored")
-            )
-            same_key = F.lit(True)
-            for key in self.keys:
-                same_key &= F.col(key).eqNullSafe(F.col(f"_key_{key}"))
-            if self.revision:
-                supersedes = F.col(self.revision) > F.col(f"_stored.{self.revision}")
-            else:
-                supersedes = ~F.struct(*compared).eqNullSafe(F.col("_stored"))
-            batch = batch.join(stored, same_key, "left").where(F.col("_stored").isNull() | supersedes)
+        batch = batch.select(*self.schema.names).withColumn(_WRITTEN, F.lit(0))
+        if self.revision:
+            if parts:
+                # Stored versions win ties.  They take part with key and revision only, in the batch's own shuffle.
+                versions = self._versions(parts).select(*self.keys, self.revision, _WRITTEN)
+                batch = batch.unionByName(versions, allowMissingColumns=True)
+            batch = self._newest(batch).where(F.col(_WRITTEN) == 0)
+        else:
+            batch = self._newest(batch)
+            if parts:
+                batch = self._changed(batch, self._rows(parts))
         part = self._write(batch)
         if not part[1]:
             return 0
         parts.append(part)
-        if sum(rows for _, rows in parts[1:]) > self.fold_at * parts[0][1]:
-            parts = [self._write(self._rows(parts))]
-        self._publish(parts)
+        self._publish(self._folded(parts) if fold else parts)
         return part[1]
 
+    def fold(self) -> None:
+        """Write a new snapshot if the changes have grown to a share of the old one."""
+        parts = self.parts()
+        folded = self._folded(parts)
+        if folded != parts:
+            self._publish(folded)
+
+    def _folded(self, parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        grown = parts and sum(rows for _, rows in parts[1:]) > self.fold_at * parts[0][1]
+        return [self._write(self._rows(parts))] if grown else parts
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         rows = rows.select(*self.schema.names).withColumn(_WRITTEN, F.lit(0))
         self._publish([self._write(self._newest(rows))])
 
+    def _changed(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows of ``batch`` that are new or differ from the stored ones."""
+        values = F.struct(*(c for c in self.schema.names if c not in self.keys))
+        stored = stored.select(*(F.col(k).alias(f"_key_{k}") for k in self.keys), values.alias("_stored"))
+        same_key = F.lit(True)
+        for key in self.keys:
+            same_key &= F.col(key).eqNullSafe(F.col(f"_key_{key}"))
+        return batch.join(stored, same_key, "left").where(F.col("_stored").isNull() | ~values.eqNullSafe(F.col("_stored")))
+
+    def _versions(self, parts: list[tuple[str, int]]) -> DataFrame:
+        """All rows of ``parts``, replaced ones too."""
+        stored = T.StructType([*self.schema.fields, T.StructField(_WRITTEN, T.LongType())])
+        return self.spark.read.schema(stored).parquet(*(f"{self.path}/data/{folder}" for folder, _ in parts))
+
     def _rows(self, parts: list[tuple[str, int]]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType([*self.schema.fields, T.StructField(_WRITTEN, T.LongType())])
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/data/{folder}" for folder, _ in parts))
-        return rows.drop(_WRITTEN) if len(parts) == 1 else self._newest(rows)
+        rows = self._versions(parts)
+        return (rows if len(parts) == 1 else self._newest(rows)).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = [self.revision] * bool(self.revision) + [_WRITTEN]
         best = Window.partitionBy(*self.keys).orderBy(*(F.col(c).desc() for c in order))
-        return rows.withColumn("_pick", F.row_number().over(best)).where("_pick = 1").select(*self.schema.names)
+        return rows.withColumn("_pick", F.row_number().over(best)).where("_pick = 1").drop("_pick")
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         folder = str(uuid.uuid4())

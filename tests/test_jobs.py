@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from retailspark.operators import orders as O
 from retailspark.plans import jobs as J
 from retailspark.plans.reports import with_totals
 from retailspark.plans import reports as R
-from retailspark.sources.tables import TABLE_NAMES, load_tables
+from retailspark.sources.tables import TABLE_NAMES, load_tables, struct_of
 from tests.conftest import data_root
 
 
@@ -128,6 +129,21 @@ def test_order_merge_resumes_and_is_idempotent(spark, scratch):
     assert _rows(resumed.current()) == final
 
 
+def test_order_merge_writes_one_snapshot_for_all_jobs(spark, scratch):
+    # Made-up orders: ten a day for six days, and a revision of one order on each later day.
+    rows = [(10 * day + n, 0, day) for day in range(6) for n in range(10)] + [(day, day, day) for day in range(1, 6)]
+    orders = spark.createDataFrame(rows, "order_id long, revision_number int, day int").withColumn(
+        "modified_ts", F.date_add(F.lit("2024-01-01").cast("date"), F.col("day")).cast("timestamp_ntz")
+    )
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in struct_of("sales_orders") if f.name not in orders.columns]
+    orders = orders.select("*", *missing).select(*struct_of("sales_orders").names)
+    merge = J.OrderBatchMerge(spark, orders, scratch, days_per_job=1)
+    assert merge.run() == 6
+    assert sorted(map(repr, merge.current().collect())) == sorted(map(repr, O.current_orders(orders).collect()))
+    assert len(merge.table.parts()) == 1
+    assert len(list(Path(scratch, "orders", "data").iterdir())) == 6 + 1
+
+
 def test_order_merge_applies_late_and_replaced_rows(spark, scratch):
     orders = load_tables(spark, f"{data_root()}/sf0.001", ("sales_orders",)).sales_orders
     days = J.OrderBatchMerge(spark, orders, scratch).feed_days()
