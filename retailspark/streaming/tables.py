@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 BATCH = "_batch"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, parts: Sequence[str] = ()) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*parts, BATCH)
         .parquet(path)
     )
 
@@ -42,14 +42,18 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 class AppendTable:
-    """Rows appended once per micro-batch; a replayed batch replaces itself."""
+    """Rows appended once per micro-batch; a replayed batch replaces itself.
 
-    def __init__(self, path: str, schema: T.StructType):
+    Readers that filter on the columns ``parts`` open only the folders they need.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, parts: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.parts = tuple(parts)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        _write_batch(df.select(*self.schema.fieldNames()), self.path, batch_id)
+        _write_batch(df.select(*self.schema.fieldNames()), self.path, batch_id, self.parts)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows written, or those of the micro-batches ``before`` one."""

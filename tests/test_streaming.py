@@ -65,6 +65,21 @@ def test_dedupe_stream(spark, feed):
     assert not diff_rows(SJ.read_deduped_orders(spark, out).collect(), want)
 
 
+def test_late_repeats_are_dropped_without_streaming_state(spark, scratch):
+    # Order rows made up for the test; the second delivery only repeats, the third also adds one.
+    days = {1: "2024-01-31", 2: "1969-12-31", 3: "2024-01-31"}
+    a, b, c = ({"order_id": i, "revision_number": 1, "modified_ts": day(d)} for i, d in days.items())
+    blank = {"modified_ts": None}
+    for rows in ([a, b, b, blank], [b, a, blank, a], [c, b, blank, c]):
+        _frame(spark, "sales_orders", rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        query = SJ.start_dedupe_orders(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+        SJ.run_until_caught_up(query)
+        # State would be loaded and saved in every batch, however few rows it has.
+        assert not query.lastProgress.stateOperators
+    want = _frame(spark, "sales_orders", [a, b, c, blank]).collect()
+    assert not diff_rows(SJ.read_deduped_orders(spark, f"{scratch}/out").collect(), want)
+
+
 def test_validation_stream(spark, feed):
     base, parts, source, out, ckpt = feed
     t = load_tables(spark, base, ("sales_orders", "accounts", "territories"))
